@@ -23,7 +23,11 @@ ARM = "sms_received_yn"
 def group_month_stats(month: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (by..., arm, base_month): distinct customers, distinct satisfied customers, item
     total (every row counts, repeats included) and the group cross index."""
-    keys = [*by, ARM, "base_month"]
+    return month_stats(month, [*by, ARM, "base_month"])
+
+
+def month_stats(month: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The group statistics of month rows per `keys`."""
     per_customer = month.groupBy(*keys, "customer_id").agg(
         F.max(F.when(F.col("satisfied_item_count") >= 1, F.lit(1)).otherwise(F.lit(0))).alias("_sat"),
         F.sum("product_total_count").alias("_items"),

@@ -7,13 +7,14 @@ folder under the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosslift.config import load_rules, load_studies, rule_sets
-from crosslift.operators import strata
+from crosslift.operators import approx, ingest, profiles, segments, strata
 from crosslift.operators.compare import customer_compare as _customer_compare
 from crosslift.operators.population import exposed_customers as _exposed_customers
 from crosslift.operators.population import population
@@ -26,7 +27,14 @@ from crosslift.operators.scoring import customer_month
 from crosslift.operators.rule_sets import effect_by_rule_set as _effect_by_rule_set
 from crosslift.plans import study
 from crosslift.session import run_folder
-from crosslift.sources.readers import InputTables, read_item_rules, read_study_params
+from crosslift.sources.readers import (
+    InputTables,
+    read_campaigns,
+    read_features,
+    read_item_rules,
+    read_sends,
+    read_study_params,
+)
 
 
 def _inputs(spark: SparkSession, data_dir: str, study_id: str = "base") -> study.StudyInputs:
@@ -141,5 +149,228 @@ def effect_by_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effect_by_rule_set(inp.features, inp.sends, inp.cfg, sets)
 
 
-def with_month_suffix_check(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns])
+# --- ingest ------------------------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, data_dir: str) -> InputTables:
+    return InputTables.in_directory(data_dir)
+
+
+def quarantine_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_feature_rows(read_features(spark, _raw(spark, data_dir).features))
+
+
+def quarantine_send_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_send_rows(read_sends(spark, _raw(spark, data_dir).sends))
+
+
+def ingest_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = run_folder(spark, "ingest-features")
+    features = read_features(spark, _raw(spark, data_dir).features)
+    return ingest.ingest_feature_snapshots(features, f"{target}/feature_snapshots", f"{target}/feature_quarantine")
+
+
+def ingest_send_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = run_folder(spark, "ingest-sends")
+    sends = read_sends(spark, _raw(spark, data_dir).sends)
+    return ingest.ingest_send_log(sends, f"{target}/send_messages", f"{target}/send_quarantine")
+
+
+def utc_wall_time(t: dt.datetime) -> F.Column:
+    """A UTC wall-clock literal comparable with the inputs' timestamp_ntz columns, whatever
+    the session time zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+FEATURE_CUTOFF = dt.datetime(2026, 6, 15)
+SEND_CUTOFF = dt.datetime(2026, 7, 1)
+
+
+def upsert_feature_snapshots(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FEATURE_CUTOFF) -> DataFrame:
+    """Build the clean table from rows loaded before `cutoff`, then merge the later rows."""
+    target = run_folder(spark, "upsert-features")
+    raw = read_features(spark, _raw(spark, data_dir).features)
+    early = raw.filter(F.col("loaded_at") < utc_wall_time(cutoff))
+    batch = raw.filter(F.col("loaded_at") >= utc_wall_time(cutoff))
+    ingest.ingest_feature_snapshots(early, f"{target}/feature_snapshots", f"{target}/feature_quarantine")
+    return ingest.upsert_feature_snapshots(
+        spark, f"{target}/feature_snapshots", batch, f"{target}/batch_quarantine", cutoff.isoformat()
+    )
+
+
+def upsert_send_log(spark: SparkSession, data_dir: str, cutoff: dt.datetime = SEND_CUTOFF) -> DataFrame:
+    """Build the message table from rows loaded before `cutoff`, then merge the later rows."""
+    target = run_folder(spark, "upsert-sends")
+    raw = read_sends(spark, _raw(spark, data_dir).sends)
+    early = raw.filter(F.col("loaded_at") < utc_wall_time(cutoff))
+    batch = raw.filter(F.col("loaded_at") >= utc_wall_time(cutoff))
+    ingest.ingest_send_log(early, f"{target}/send_messages", f"{target}/send_quarantine")
+    return ingest.upsert_send_log(spark, f"{target}/send_messages", batch, f"{target}/batch_quarantine", cutoff.isoformat())
+
+
+def clean_study_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base effect on the cleaned snapshot and message tables."""
+    inp = _inputs(spark, data_dir)
+    target = run_folder(spark, "clean-study")
+    features = ingest.ingest_feature_snapshots(inp.features, f"{target}/feature_snapshots", f"{target}/feature_quarantine")
+    sends = ingest.ingest_send_log(inp.sends, f"{target}/send_messages", f"{target}/send_quarantine")
+    return study.effect_row(features, sends, inp.cfg)
+
+
+# --- profiles ----------------------------------------------------------------------------
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_features(spark, _raw(spark, data_dir).features)
+
+
+def _sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sends(spark, _raw(spark, data_dir).sends)
+
+
+def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_campaigns(spark, _raw(spark, data_dir).campaigns)
+
+
+def attribute_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.attribute_value_profile(_features(spark, data_dir))
+
+
+def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.feature_null_profile(_features(spark, data_dir))
+
+
+def feature_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    items = load_rules(read_item_rules(spark, _raw(spark, data_dir).item_rules), "default")
+    return profiles.feature_value_anomalies(_features(spark, data_dir), items)
+
+
+def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.month_coverage(_features(spark, data_dir))
+
+
+def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.panel_gaps(_features(spark, data_dir))
+
+
+def restated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.restated_snapshots(_features(spark, data_dir))
+
+
+def late_arriving_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.late_arriving_snapshots(_features(spark, data_dir))
+
+
+def send_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.send_status_profile(_sends(spark, data_dir))
+
+
+def orphan_campaign_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.orphan_campaign_sends(_sends(spark, data_dir), _campaigns(spark, data_dir))
+
+
+def sends_outside_campaign_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sends_outside_campaign_dates(_sends(spark, data_dir), _campaigns(spark, data_dir))
+
+
+def late_arriving_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.late_arriving_sends(_sends(spark, data_dir))
+
+
+def delivery_rate_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.delivery_rate_by_campaign(ingest.clean_send_log(_sends(spark, data_dir)))
+
+
+def top_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_recipients(ingest.clean_send_log(_sends(spark, data_dir)))
+
+
+def weekly_contact_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.weekly_contact_frequency(ingest.clean_send_log(_sends(spark, data_dir)))
+
+
+def messaged_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return profiles.messaged_prospects(inp.sends, inp.features, inp.cfg)
+
+
+# --- segments ----------------------------------------------------------------------------
+
+
+def _group_effect(group_col: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        marts, inp = _marts(spark, data_dir)
+        exposures = segments.delivered_exposures(inp.sends, _campaigns(spark, data_dir), group_col, inp.cfg)
+        out = segments.effect_by_exposure_group(marts["mart_cross_customer_month"], exposures, group_col, inp.cfg)
+        return out
+
+    return run
+
+
+effect_by_campaign = _group_effect("campaign_id")
+effect_by_campaign_channel = _group_effect("channel")
+effect_by_objective = _group_effect("objective")
+
+
+def effect_by_send_count_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.effect_by_send_count_band(marts["mart_cross_customer_month"], inp.sends, inp.cfg)
+
+
+def monthly_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.monthly_index_trend(inp.features, marts["mart_cross_population"], inp.cfg)
+
+
+def exposure_share_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.exposure_share_by_grade(marts["mart_cross_customer_compare"], inp.cfg)
+
+
+def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.attribute_drift(marts["mart_cross_customer_month"], inp.cfg)
+
+
+def item_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.item_transition_counts(marts["mart_cross_customer_month"], inp.cfg)
+
+
+def item_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.item_pair_cooccurrence(marts["mart_cross_customer_month"], inp.cfg)
+
+
+def item_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, _ = _marts(spark, data_dir)
+    return segments.item_count_distribution(marts["mart_cross_customer_month"])
+
+
+def study_population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.study_population_funnel(
+        inp.features,
+        marts["mart_cross_population"],
+        marts["mart_cross_customer_month"],
+        marts["mart_cross_customer_compare"],
+        inp.cfg,
+    )
+
+
+# --- approximate -------------------------------------------------------------------------
+
+
+def approx_reach_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return approx.approx_reach_by_campaign(inp.sends, inp.cfg)
+
+
+def approx_item_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, _ = _marts(spark, data_dir)
+    return approx.approx_item_count_quantiles(marts["mart_cross_customer_month"])
+
+
+def approx_group_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return approx.approx_group_index(marts["mart_cross_customer_month"], inp.cfg)
