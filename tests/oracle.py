@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections.abc import Iterable
@@ -74,6 +75,9 @@ def assert_same(spark_rows: list[tuple], duck_rows: list[tuple], columns: list[s
 
 
 def _comparable(v):
+    # DuckDB hands dates back through pandas as midnight timestamps.
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date().isoformat()
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     if isinstance(v, bool):
