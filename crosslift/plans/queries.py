@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosslift.config import load_rules, load_studies, rule_sets
-from crosslift.operators import approx, ingest, profiles, segments, strata
+from crosslift.operators import approx, inference, ingest, profiles, segments, strata, targeting
 from crosslift.operators.compare import customer_compare as _customer_compare
 from crosslift.operators.population import exposed_customers as _exposed_customers
 from crosslift.operators.population import population
@@ -374,3 +374,34 @@ def approx_item_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_group_index(spark: SparkSession, data_dir: str) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
     return approx.approx_group_index(marts["mart_cross_customer_month"], inp.cfg)
+
+
+# --- inference ---------------------------------------------------------------------------
+
+
+def bootstrap_effect_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return inference.bootstrap_effect_interval(marts["mart_cross_customer_month"], inp.cfg)
+
+
+def permutation_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return inference.permutation_effect_test(marts["mart_cross_customer_month"], inp.cfg)
+
+
+# --- targeting ---------------------------------------------------------------------------
+
+
+def propensity_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return targeting.propensity_weighted_effect(marts["mart_cross_customer_compare"], inp.cfg)
+
+
+def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return targeting.uplift_scores(marts["mart_cross_customer_compare"], inp.cfg)
+
+
+def matched_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return targeting.matched_control_effect(marts["mart_cross_customer_compare"], inp.cfg)
