@@ -3,7 +3,10 @@ Greenwald-Khanna quantiles, both built-in Spark aggregates that combine map-side
 a fixed-size sketch per group however large the group is.
 
 Error targets: `REACH_RSD` keeps a per-campaign reach within 5 % and `INDEX_RSD` keeps the
-satisfied-customer count within 2 % with a wide margin (several standard errors);
+satisfied-customer count within 2 % with a wide margin (several standard errors). Spark
+sizes the sketch from the requested error: 0.0065 gives 2^15 registers (an actual
+standard error of about 0.6 %, so 2 % is about 3.3 of them); asking for 0.004 doubles the
+registers and the cost of every merge for no gain against the 2 % target.
 `QUANTILE_ACCURACY` bounds the rank error of a quantile by 1/accuracy of the rows.
 """
 
@@ -17,7 +20,7 @@ from crosslift.functions.columns import delivered
 from crosslift.operators.reports import ARM
 
 REACH_RSD = 0.01
-INDEX_RSD = 0.004
+INDEX_RSD = 0.0065
 QUANTILE_ACCURACY = 10_000
 
 

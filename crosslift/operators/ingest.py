@@ -31,8 +31,13 @@ FEATURE_COLUMNS = [f.name for f in FEATURES_SCHEMA.fields]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "loaded_at") -> DataFrame:
-    """One row per key: the row with the greatest `order` (any one of tied rows)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    """One row per key: the row with the greatest `order`.
+
+    Rows tied on `order` are told apart by their other columns, in column order, smallest
+    first and NULL last, so the same row wins in every run, task retry or replayed batch.
+    """
+    ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c != order]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), *ties)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

@@ -211,28 +211,20 @@ def matched_control_effect(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     long = pairs.select(
         F.lit(1).alias(ARM), F.col("pre_items"), F.col("exposed_post_items").alias("post_items")
     ).unionByName(pairs.select(F.lit(0).alias(ARM), F.col("pre_items"), F.col("control_post_items").alias("post_items")))
-    effect = long.agg(
-        weighted_effect(long, F.lit(1.0)).alias("matched_effect"),
-        (F.count(F.lit(1)) / 2).cast("bigint").alias("matched_pairs"),
-    )
-    pair_gap = pairs.agg(F.avg(F.col("exposed_post_items") - F.col("control_post_items")).alias("mean_pair_item_change_gap"))
     totals = profiles.agg(
         F.count_if(F.col(ARM) == 1).alias("exposed_customers"),
         F.count_if(F.col(ARM) == 0).alias("control_customers"),
         weighted_effect(profiles, F.lit(1.0)).alias("unmatched_effect"),
-    )
-    keyed = lambda df: df.withColumn("_k", F.lit(1))
-    return (
-        keyed(totals)
-        .join(keyed(effect), "_k")
-        .join(keyed(pair_gap), "_k")
-        .select(
-            "exposed_customers",
-            "control_customers",
-            "matched_pairs",
-            (F.col("exposed_customers") - F.col("matched_pairs")).alias("unmatched_exposed"),
-            "unmatched_effect",
-            "matched_effect",
-            "mean_pair_item_change_gap",
-        )
+    ).first()
+    n_pairs = F.count_if(F.col(ARM) == 1)
+    post_sum = lambda arm: F.coalesce(F.sum(F.when(F.col(ARM) == arm, F.col("post_items"))), F.lit(0.0))
+    return long.agg(
+        F.lit(totals.exposed_customers).alias("exposed_customers"),
+        F.lit(totals.control_customers).alias("control_customers"),
+        n_pairs.alias("matched_pairs"),
+        (F.lit(totals.exposed_customers) - n_pairs).alias("unmatched_exposed"),
+        F.lit(totals.unmatched_effect).cast("double").alias("unmatched_effect"),
+        weighted_effect(long, F.lit(1.0)).alias("matched_effect"),
+        # Pairs share their pre-month item count, so the gap of post counts is the gap of changes.
+        F.try_divide(post_sum(1) - post_sum(0), n_pairs).alias("mean_pair_item_change_gap"),
     )

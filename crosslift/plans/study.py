@@ -35,6 +35,7 @@ from crosslift.sources.sinks import (
     table_exists,
     write_marker,
     write_table,
+    write_tables_together,
 )
 
 MART_NAMES = ("mart_cross_population", "mart_cross_customer_month", "mart_cross_customer_compare")
@@ -157,12 +158,9 @@ def produce_cross_reports(spark: SparkSession, target: str, cfg: StudyConfig, *,
     summary_path = _path(target, "report_cross_group_summary")
     write_table(group_summary(month, cfg), summary_path, replace=True)
     reports = study_reports(month, compare, cfg, summary=read_table(spark, summary_path))
-    paths = {"report_cross_group_summary": summary_path}
-    for name, df in reports.items():
-        if name == "report_cross_group_summary":
-            continue
-        paths[name] = _path(target, name)
-        write_table(df, paths[name], replace=True)
+    rest = {name: df for name, df in reports.items() if name != "report_cross_group_summary"}
+    paths = {"report_cross_group_summary": summary_path, **{name: _path(target, name) for name in rest}}
+    write_tables_together(rest, paths, replace=True)
     state.complete()
     register_views(spark, paths)
     return read_table(spark, summary_path)

@@ -13,6 +13,7 @@ an object store.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,6 +121,18 @@ def write_tables(
     return paths
 
 
+def write_tables_together(
+    outputs: Mapping[str, DataFrame], paths: Mapping[str, str], *, replace: bool = False, workers: int = 4
+) -> None:
+    """Write independent tables as concurrent Spark jobs of one session, so small outputs
+    share the cluster instead of waiting for each other. Any failure is raised after the
+    other writes finish; each table is complete or replaced on rerun, as in `write_table`."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(outputs)))) as pool:
+        futures = [pool.submit(write_table, df, paths[name], replace=replace) for name, df in outputs.items()]
+    for f in futures:
+        f.result()
+
+
 def register_views(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Publish stored tables as temporary views of the same names."""
     views = {}

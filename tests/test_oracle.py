@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from crosslift.operators import profile_sql as P
 from crosslift.operators import study_sql as S
 from crosslift.plans import queries as q
 from oracle import compare_with_sql, duck_connection
@@ -28,6 +29,16 @@ PAIRS = {
     "build_analysis_marts": (q.build_analysis_marts, S.BUILD_ANALYSIS_MARTS_SQL),
     "produce_cross_reports": (q.produce_cross_reports, S.PRODUCE_CROSS_REPORTS_SQL),
     "campaign_cross_study": (q.campaign_cross_study, S.CAMPAIGN_CROSS_STUDY_SQL),
+    "send_status_profile": (q.send_status_profile, P.SEND_STATUS_PROFILE_SQL),
+    "orphan_campaign_sends": (q.orphan_campaign_sends, P.ORPHAN_CAMPAIGN_SENDS_SQL),
+    "quarantine_send_rows": (q.quarantine_send_rows, P.QUARANTINE_SEND_ROWS_SQL),
+    "quarantine_feature_rows": (q.quarantine_feature_rows, P.QUARANTINE_FEATURE_ROWS_SQL),
+    "month_coverage": (q.month_coverage, P.MONTH_COVERAGE_SQL),
+    "attribute_value_profile": (q.attribute_value_profile, P.ATTRIBUTE_VALUE_PROFILE_SQL),
+    "delivery_rate_by_campaign": (q.delivery_rate_by_campaign, P.DELIVERY_RATE_BY_CAMPAIGN_SQL),
+    "top_recipients": (q.top_recipients, P.TOP_RECIPIENTS_SQL),
+    "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
+    "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
 }
 
 
