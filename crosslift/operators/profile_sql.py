@@ -131,3 +131,78 @@ SELECT sms_received_yn, base_month, satisfied_item_count, rows,
 FROM counts
 """
 )
+
+PANEL_GAPS_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT customer_id, base_month FROM customer_monthly_features
+    WHERE customer_id IS NOT NULL AND {WELL_FORMED.format(c="base_month")}
+), per AS (
+    SELECT customer_id, MIN(base_month) AS first_month, MAX(base_month) AS last_month,
+           CAST(COUNT(*) AS INTEGER) AS months_present
+    FROM months GROUP BY customer_id
+)
+SELECT customer_id, first_month, last_month, months_present,
+       CAST((CAST(left(last_month, 4) AS INTEGER) * 12 + CAST(right(last_month, 2) AS INTEGER))
+          - (CAST(left(first_month, 4) AS INTEGER) * 12 + CAST(right(first_month, 2) AS INTEGER)) + 1
+          - months_present AS INTEGER) AS missing_months
+FROM per
+WHERE (CAST(left(last_month, 4) AS INTEGER) * 12 + CAST(right(last_month, 2) AS INTEGER))
+    - (CAST(left(first_month, 4) AS INTEGER) * 12 + CAST(right(first_month, 2) AS INTEGER)) + 1
+    - months_present >= 1
+"""
+
+RESTATED_SNAPSHOTS_SQL = """
+SELECT customer_id, base_month,
+       CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(DISTINCT f) AS BIGINT) AS version_count,
+       MIN(loaded_at) AS first_loaded_at,
+       MAX(loaded_at) AS last_loaded_at
+FROM customer_monthly_features f
+WHERE customer_id IS NOT NULL AND base_month IS NOT NULL
+GROUP BY customer_id, base_month
+HAVING COUNT(*) >= 2
+"""
+
+LATE_ARRIVING_SENDS_SQL = """
+SELECT strftime(sent_at, '%Y-%m') AS send_month,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(CASE WHEN loaded_at - sent_at > INTERVAL 24 HOUR THEN 1 END) AS BIGINT) AS late_rows,
+       MAX(epoch(loaded_at) - epoch(sent_at)) / 3600.0 AS max_lag_hours
+FROM sms_campaign_send
+WHERE sent_at IS NOT NULL
+GROUP BY send_month
+"""
+
+LATE_ARRIVING_SNAPSHOTS_SQL = f"""
+SELECT base_month,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(CASE WHEN loaded_at >= CAST(CAST(base_month || '-01' AS DATE) + INTERVAL 1 MONTH + INTERVAL 9 DAY AS TIMESTAMP)
+                  THEN 1 END) AS BIGINT) AS late_rows,
+       MAX(loaded_at) AS last_loaded_at
+FROM customer_monthly_features
+WHERE {WELL_FORMED.format(c="base_month")}
+GROUP BY base_month
+"""
+
+WEEKLY_CONTACT_FREQUENCY_SQL = (
+    _FINAL_MESSAGES
+    + """
+SELECT customer_id, CAST(date_trunc('week', send_date) AS DATE) AS week_start,
+       CAST(COUNT(*) AS BIGINT) AS delivered_messages,
+       CAST(COUNT(DISTINCT campaign_id) AS BIGINT) AS campaigns
+FROM final
+WHERE send_status = 'SENT'
+GROUP BY customer_id, week_start
+HAVING COUNT(*) >= 3
+"""
+)
+
+SENDS_OUTSIDE_CAMPAIGN_DATES_SQL = """
+SELECT c.campaign_id,
+       CAST(COUNT(s.send_date) AS BIGINT) AS sends,
+       CAST(COUNT(CASE WHEN s.send_date < c.start_date OR (c.end_date IS NOT NULL AND s.send_date > c.end_date) THEN 1 END) AS BIGINT) AS outside,
+       COALESCE(c.end_date < c.start_date, FALSE) AS bad_dates
+FROM campaigns c
+LEFT JOIN sms_campaign_send s ON s.campaign_id = c.campaign_id AND s.send_date IS NOT NULL
+GROUP BY c.campaign_id, c.start_date, c.end_date
+"""

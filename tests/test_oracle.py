@@ -39,6 +39,12 @@ PAIRS = {
     "top_recipients": (q.top_recipients, P.TOP_RECIPIENTS_SQL),
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
     "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
+    "panel_gaps": (q.panel_gaps, P.PANEL_GAPS_SQL),
+    "restated_snapshots": (q.restated_snapshots, P.RESTATED_SNAPSHOTS_SQL),
+    "late_arriving_sends": (q.late_arriving_sends, P.LATE_ARRIVING_SENDS_SQL),
+    "late_arriving_snapshots": (q.late_arriving_snapshots, P.LATE_ARRIVING_SNAPSHOTS_SQL),
+    "weekly_contact_frequency": (q.weekly_contact_frequency, P.WEEKLY_CONTACT_FREQUENCY_SQL),
+    "sends_outside_campaign_dates": (q.sends_outside_campaign_dates, P.SENDS_OUTSIDE_CAMPAIGN_DATES_SQL),
 }
 
 
