@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crosslift.operators import profile_sql as P
+from crosslift.operators import segment_sql as G
 from crosslift.operators import study_sql as S
 from crosslift.plans import queries as q
 from oracle import compare_with_sql, duck_connection
@@ -45,6 +46,9 @@ PAIRS = {
     "late_arriving_snapshots": (q.late_arriving_snapshots, P.LATE_ARRIVING_SNAPSHOTS_SQL),
     "weekly_contact_frequency": (q.weekly_contact_frequency, P.WEEKLY_CONTACT_FREQUENCY_SQL),
     "sends_outside_campaign_dates": (q.sends_outside_campaign_dates, P.SENDS_OUTSIDE_CAMPAIGN_DATES_SQL),
+    "exposure_share_by_grade": (q.exposure_share_by_grade, G.EXPOSURE_SHARE_BY_GRADE_SQL),
+    "attribute_drift": (q.attribute_drift, G.ATTRIBUTE_DRIFT_SQL),
+    "item_transition_counts": (q.item_transition_counts, G.ITEM_TRANSITION_COUNTS_SQL),
 }
 
 
