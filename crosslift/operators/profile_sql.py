@@ -206,3 +206,39 @@ FROM campaigns c
 LEFT JOIN sms_campaign_send s ON s.campaign_id = c.campaign_id AND s.send_date IS NOT NULL
 GROUP BY c.campaign_id, c.start_date, c.end_date
 """
+
+
+def _latest(table: str, keys: list[str], columns: list[str], where: str) -> str:
+    """The accepted rows of `table`, latest loaded per key; ties broken by the other
+    columns in order, smallest first and NULL last."""
+    ties = ", ".join(f"{c} ASC NULLS LAST" for c in columns if c not in keys and c != "loaded_at")
+    return f"""SELECT {", ".join(columns)} FROM {table}
+    WHERE {where}
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY {", ".join(keys)} ORDER BY loaded_at DESC, {ties}) = 1"""
+
+
+def _clean_study_effect_sql() -> str:
+    from crosslift.operators.study_sql import SMS_EFFECT_SELECT, study_ctes
+    from crosslift.sources.schemas import FEATURES_SCHEMA, SENDS_SCHEMA
+
+    features = _latest(
+        "customer_monthly_features",
+        ["customer_id", "base_month"],
+        [f.name for f in FEATURES_SCHEMA.fields],
+        f"customer_id IS NOT NULL AND COALESCE({WELL_FORMED.format(c='base_month')}, FALSE)",
+    )
+    sends = _latest(
+        "sms_campaign_send",
+        ["message_id"],
+        [f.name for f in SENDS_SCHEMA.fields],
+        "customer_id IS NOT NULL AND send_date IS NOT NULL AND send_status IS NOT NULL",
+    )
+    return (
+        f"WITH clean_features AS ({features}),\nclean_sends AS ({sends}),\n"
+        + study_ctes("clean_features", "clean_sends")
+        + SMS_EFFECT_SELECT
+    )
+
+
+# The base effect on the cleaned inputs: current snapshot versions and final message rows.
+CLEAN_STUDY_EFFECT_SQL = _clean_study_effect_sql()

@@ -1,4 +1,4 @@
-"""Scans of the study's inputs and the contract mapping of user tables.
+"""Scans of the study's inputs and the mapping of user tables onto the declared inputs.
 
 `InputTables` names where each input lives: a directory with one Parquet dataset per table
 (`<dir>/<name>.parquet`), or explicit paths. Every reader applies the declared schema, so
@@ -73,8 +73,8 @@ def read_study_params(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Column] | None) -> DataFrame:
-    """Project `df` onto `schema`: each contract column is the mapped source column or
-    expression (default: the column of the same name), cast to the contract type."""
+    """Project `df` onto `schema`: each declared column is the mapped source column or
+    expression (default: the column of the same name), cast to the declared type."""
     mapping = dict(mapping or {})
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
     cols = []
@@ -88,7 +88,7 @@ def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Co
 
 
 def conform_features(df: DataFrame, mapping: Mapping[str, str | Column] | None = None) -> DataFrame:
-    """Map a user's snapshot table onto the contract columns.
+    """Map a user's snapshot table onto the declared input columns.
 
     NaN measures become NULL, since NaN compares above every threshold; amounts are never
     rounded, which could push a value over a threshold.
@@ -97,6 +97,6 @@ def conform_features(df: DataFrame, mapping: Mapping[str, str | Column] | None =
 
 
 def conform_sends(df: DataFrame, mapping: Mapping[str, str | Column] | None = None) -> DataFrame:
-    """Map a user's send log onto the contract columns; `send_date` is cast to a date so a
+    """Map a user's send log onto the declared input columns; `send_date` is cast to a date so a
     timestamp on the window's last day still falls inside it."""
     return _conform(df, SENDS_SCHEMA, mapping)

@@ -40,6 +40,7 @@ PAIRS = {
     "top_recipients": (q.top_recipients, P.TOP_RECIPIENTS_SQL),
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
     "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
+    "clean_study_effect": (q.clean_study_effect, P.CLEAN_STUDY_EFFECT_SQL),
     "panel_gaps": (q.panel_gaps, P.PANEL_GAPS_SQL),
     "restated_snapshots": (q.restated_snapshots, P.RESTATED_SNAPSHOTS_SQL),
     "late_arriving_sends": (q.late_arriving_sends, P.LATE_ARRIVING_SENDS_SQL),
