@@ -41,6 +41,13 @@ PAIRS = {
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
     "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
     "clean_study_effect": (q.clean_study_effect, P.CLEAN_STUDY_EFFECT_SQL),
+    "effect_by_campaign": (q.effect_by_campaign, G.EFFECT_BY_CAMPAIGN_SQL),
+    "effect_by_campaign_channel": (q.effect_by_campaign_channel, G.EFFECT_BY_CAMPAIGN_CHANNEL_SQL),
+    "effect_by_objective": (q.effect_by_objective, G.EFFECT_BY_OBJECTIVE_SQL),
+    "effect_by_send_count_band": (q.effect_by_send_count_band, G.EFFECT_BY_SEND_COUNT_BAND_SQL),
+    "monthly_index_trend": (q.monthly_index_trend, G.MONTHLY_INDEX_TREND_SQL),
+    "study_population_funnel": (q.study_population_funnel, G.STUDY_POPULATION_FUNNEL_SQL),
+    "feature_value_anomalies": (q.feature_value_anomalies, G.FEATURE_VALUE_ANOMALIES_SQL),
     "panel_gaps": (q.panel_gaps, P.PANEL_GAPS_SQL),
     "restated_snapshots": (q.restated_snapshots, P.RESTATED_SNAPSHOTS_SQL),
     "late_arriving_sends": (q.late_arriving_sends, P.LATE_ARRIVING_SENDS_SQL),
