@@ -242,3 +242,43 @@ def _clean_study_effect_sql() -> str:
 
 # The base effect on the cleaned inputs: current snapshot versions and final message rows.
 CLEAN_STUDY_EFFECT_SQL = _clean_study_effect_sql()
+
+
+def _feature_null_profile_sql() -> str:
+    from crosslift.sources.schemas import FEATURES_SCHEMA
+
+    return "\nUNION ALL\n".join(
+        f"""SELECT base_month, '{f.name}' AS column_name, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) - COUNT({f.name}) AS BIGINT) AS nulls,
+       CAST(COUNT(*) - COUNT({f.name}) AS DOUBLE) / COUNT(*) AS null_share
+FROM customer_monthly_features GROUP BY base_month"""
+        for f in FEATURES_SCHEMA.fields
+    )
+
+
+# Per month as given and per input column: rows, NULLs and their share.
+FEATURE_NULL_PROFILE_SQL = _feature_null_profile_sql()
+
+
+def _ingest_sql() -> tuple[str, str]:
+    from crosslift.sources.schemas import FEATURES_SCHEMA, MESSAGE_COLUMNS, SENDS_SCHEMA
+
+    features = _latest(
+        "customer_monthly_features",
+        ["customer_id", "base_month"],
+        [f.name for f in FEATURES_SCHEMA.fields],
+        f"customer_id IS NOT NULL AND COALESCE({WELL_FORMED.format(c='base_month')}, FALSE)",
+    )
+    sends = _latest(
+        "sms_campaign_send",
+        ["message_id"],
+        [f.name for f in SENDS_SCHEMA.fields],
+        "customer_id IS NOT NULL AND send_date IS NOT NULL AND send_status IS NOT NULL",
+    )
+    return features, f"SELECT {', '.join(MESSAGE_COLUMNS)} FROM ({sends})"
+
+
+# The clean snapshot table and the message table, as loaded from all rows; a merge of the
+# late rows into a table loaded from the early rows ends with the same rows.
+INGEST_FEATURE_SNAPSHOTS_SQL, INGEST_SEND_LOG_SQL = _ingest_sql()
+UPSERT_FEATURE_SNAPSHOTS_SQL, UPSERT_SEND_LOG_SQL = INGEST_FEATURE_SNAPSHOTS_SQL, INGEST_SEND_LOG_SQL

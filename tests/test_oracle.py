@@ -41,6 +41,13 @@ PAIRS = {
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
     "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
     "clean_study_effect": (q.clean_study_effect, P.CLEAN_STUDY_EFFECT_SQL),
+    "feature_null_profile": (q.feature_null_profile, P.FEATURE_NULL_PROFILE_SQL),
+    "ingest_feature_snapshots": (q.ingest_feature_snapshots, P.INGEST_FEATURE_SNAPSHOTS_SQL),
+    "ingest_send_log": (q.ingest_send_log, P.INGEST_SEND_LOG_SQL),
+    "upsert_feature_snapshots": (q.upsert_feature_snapshots, P.UPSERT_FEATURE_SNAPSHOTS_SQL),
+    "upsert_send_log": (q.upsert_send_log, P.UPSERT_SEND_LOG_SQL),
+    "all_strata_effects": (q.all_strata_effects, S.ALL_STRATA_EFFECTS_SQL),
+    "effect_rollup_grade_age": (q.effect_rollup_grade_age, S.EFFECT_ROLLUP_GRADE_AGE_SQL),
     "effect_by_campaign": (q.effect_by_campaign, G.EFFECT_BY_CAMPAIGN_SQL),
     "effect_by_campaign_channel": (q.effect_by_campaign_channel, G.EFFECT_BY_CAMPAIGN_CHANNEL_SQL),
     "effect_by_objective": (q.effect_by_objective, G.EFFECT_BY_OBJECTIVE_SQL),
