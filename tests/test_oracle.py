@@ -41,6 +41,9 @@ PAIRS = {
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
     "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
     "clean_study_effect": (q.clean_study_effect, P.CLEAN_STUDY_EFFECT_SQL),
+    "item_pair_cooccurrence": (q.item_pair_cooccurrence, G.ITEM_PAIR_COOCCURRENCE_SQL),
+    "effect_by_rule_set": (q.effect_by_rule_set, G.EFFECT_BY_RULE_SET_SQL),
+    "effect_by_study": (q.effect_by_study, G.EFFECT_BY_STUDY_SQL),
     "feature_null_profile": (q.feature_null_profile, P.FEATURE_NULL_PROFILE_SQL),
     "ingest_feature_snapshots": (q.ingest_feature_snapshots, P.INGEST_FEATURE_SNAPSHOTS_SQL),
     "ingest_send_log": (q.ingest_send_log, P.INGEST_SEND_LOG_SQL),
