@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,30 +184,34 @@ def item_transition_counts(month: DataFrame, cfg: StudyConfig) -> DataFrame:
 def item_pair_cooccurrence(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Per arm and unordered item pair: distinct customers with a post row holding both.
 
-    The 120 pair indicators are columns of each row, combined per customer and summed
-    per arm before being turned into rows; rows are never expanded per pair.
+    Each post row's flags become one bitmask. A customer is reduced to the set of its
+    rows' masks (normally one; a repeated snapshot may add another), and customers are
+    counted per distinct mask set, a table bounded by the item patterns rather than by the
+    data. Only that small table is expanded into the 120 pairs, and a customer counts for
+    a pair when any one of its masks holds both items.
     """
-    post = month.filter(F.col("base_month") == cfg.post_month)
-    pairs = list(itertools.combinations(cfg.items, 2))
-    both = [
-        (F.col(a.flag_column) * F.col(b.flag_column)).alias(f"_p{a.item_no}_{b.item_no}") for a, b in pairs
-    ]
-    per_row = post.select("customer_id", ARM, *both)
-    names = [f"_p{a.item_no}_{b.item_no}" for a, b in pairs]
-    per_customer = per_row.groupBy(ARM, "customer_id").agg(*[F.max(n).alias(n) for n in names])
-    known = F.col("customer_id").isNotNull()
-    per_arm = per_customer.groupBy(ARM).agg(
-        F.count("customer_id").alias("_customers"),
-        *[F.sum(F.when(known, F.col(n))).alias(n) for n in names],
+    post = month.filter((F.col("base_month") == cfg.post_month) & F.col("customer_id").isNotNull())
+    mask = functools.reduce(
+        operator.add,
+        [F.col(r.flag_column).cast("long") * F.lit(1 << (r.item_no - 1)) for r in cfg.items],
     )
-    cells = F.array(
+    per_customer = post.groupBy(ARM, "customer_id").agg(F.array_sort(F.collect_set(mask)).alias("_masks"))
+    arm_customers = per_customer.groupBy(ARM).agg(F.count(F.lit(1)).alias("_customers"))
+    patterns = per_customer.groupBy(ARM, "_masks").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.array(
         *[
-            F.struct(F.lit(a.item_no).alias("item_a"), F.lit(b.item_no).alias("item_b"), F.col(n).cast("bigint").alias("customers"))
-            for (a, b), n in zip(pairs, names)
+            F.struct(
+                F.lit(a.item_no).alias("item_a"),
+                F.lit(b.item_no).alias("item_b"),
+                F.lit((1 << (a.item_no - 1)) | (1 << (b.item_no - 1))).cast("long").alias("_both"),
+            )
+            for a, b in itertools.combinations(cfg.items, 2)
         ]
     )
-    long = per_arm.select(ARM, "_customers", F.explode(cells).alias("_c")).select(ARM, "_customers", "_c.*")
-    return long.filter(F.col("customers") >= 1).select(
+    expanded = patterns.select(ARM, "_masks", "_n", F.explode(pairs).alias("_p")).select(ARM, "_masks", "_n", "_p.*")
+    held = F.exists("_masks", lambda m: m.bitwiseAND(F.col("_both")) == F.col("_both"))
+    counts = expanded.filter(held).groupBy(ARM, "item_a", "item_b").agg(F.sum("_n").cast("bigint").alias("customers"))
+    return counts.join(arm_customers, ARM).select(
         ARM, "item_a", "item_b", "customers", ratio("customers", "_customers").alias("share")
     )
 
