@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosslift.config import load_rules, load_studies, rule_sets
-from crosslift.operators import approx, inference, ingest, profiles, segments, strata, targeting
+from crosslift.operators import approx, inference, ingest, profiles, segments, strata, studies, targeting
 from crosslift.operators.compare import customer_compare as _customer_compare
 from crosslift.operators.population import exposed_customers as _exposed_customers
 from crosslift.operators.population import population
@@ -130,15 +130,13 @@ def campaign_cross_study(spark: SparkSession, data_dir: str, study_id: str = "ba
 
 
 def effect_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every study of study_params, each planned with its own months, window and status."""
+    """Every study of study_params, each with its own months, window and status, planned
+    together so each input is scanned once."""
     tables = InputTables.in_directory(data_dir)
     base = _inputs(spark, data_dir)
     items = load_rules(read_item_rules(spark, tables.item_rules), "default")
-    rows = [
-        study.with_key(study.effect_row(base.features, base.sends, cfg), "study_id", cfg.study_id)
-        for cfg in load_studies(read_study_params(spark, tables.study_params), items)
-    ]
-    return functools.reduce(DataFrame.unionByName, rows)
+    cfgs = load_studies(read_study_params(spark, tables.study_params), items)
+    return studies.effects_by_study(base.features, base.sends, cfgs)
 
 
 def effect_by_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
