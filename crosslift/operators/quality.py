@@ -82,6 +82,36 @@ def check_month_rows(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     return counts.select(F.explode(stacked).alias("c")).select("c.*")
 
 
+def _month_row_check(month: DataFrame, cfg: StudyConfig, i: int) -> DataFrame:
+    name, rule = _month_row_rules(cfg)[i]
+    return _one(month, name, F.count_if(rule))
+
+
+def check_arm_domain(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Month rows whose arm is not 0 or 1; a NULL arm counts as an issue."""
+    return _month_row_check(month, cfg, 0)
+
+
+def check_flag_domain(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Month rows with any item flag outside {0, 1}; a NULL flag makes the rule unknown and passes."""
+    return _month_row_check(month, cfg, 1)
+
+
+def check_count_range(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Month rows whose item count lies outside 0 to the number of items."""
+    return _month_row_check(month, cfg, 2)
+
+
+def check_count_recomputed(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Month rows whose item count differs from the sum of their flags."""
+    return _month_row_check(month, cfg, 3)
+
+
+def check_customer_index(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Month rows whose customer cross index disagrees with their item count."""
+    return _month_row_check(month, cfg, 4)
+
+
 def check_compare_unique(compare: DataFrame) -> DataFrame:
     return _repeated_keys(compare, ["customer_id"], "mart_cross_customer_compare duplicate customer")
 

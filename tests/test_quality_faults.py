@@ -116,3 +116,17 @@ def test_arm_totals_fail_on_empty(spark, base):
     got = issues(empty)
     assert got["sms group count must equal total customer count"] == 1
     assert sum(got.values()) == 1
+
+
+@pytest.mark.parametrize(
+    "check,index",
+    [("check_arm_domain", 4), ("check_flag_domain", 5), ("check_count_range", 6), ("check_count_recomputed", 7), ("check_customer_index", 8)],
+)
+def test_single_row_checks_match_the_fused_one(base, check, index):
+    from crosslift.operators import quality
+
+    faulty = fault(CHECKS[index], base)["mart_cross_customer_month"]
+    (row,) = getattr(quality, check)(faulty, CFG).collect()
+    assert row.check_name == CHECKS[index] and row.issue_count >= 1
+    (clean,) = getattr(quality, check)(base["mart_cross_customer_month"], CFG).collect()
+    assert clean.issue_count == 0
