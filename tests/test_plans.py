@@ -57,3 +57,15 @@ def test_item_report_reads_month_mart_once(spark, stored, tmp_path):
     month.write.parquet(str(tmp_path / "month"))
     plan = plan_text(item_contribution(spark.read.parquet(str(tmp_path / "month")), CFG))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_every_shuffle_of_the_summary_is_pre_aggregated(stored):
+    """Each exchange under the summary's aggregations is fed by a partial aggregate, so a
+    customer holding a large share of rows ships one row per map task, not all its rows."""
+    features, sends = stored
+    month = study.study_marts(features, sends, CFG)["mart_cross_customer_month"]
+    lines = [line.strip() for line in plan_text(group_summary(month, CFG)).splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], lines[i + 1]
