@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosslift.config import StudyConfig
+from crosslift.session import shared_root
 
 ARM = "sms_received_yn"
 
@@ -42,6 +43,7 @@ def customer_outcomes(month: DataFrame, cfg: StudyConfig) -> DataFrame:
 def outcome_patterns(outcomes: DataFrame) -> DataFrame:
     """Customers per (arm, pre items, post items), checkpointed to the shared folder: the
     table is tiny and is read by the observed effect and by every replicate."""
+    shared_root(outcomes.sparkSession)
     return outcomes.groupBy(ARM, "pre_items", "post_items").agg(F.count(F.lit(1)).alias("customers")).checkpoint()
 
 

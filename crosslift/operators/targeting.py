@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from crosslift.config import StudyConfig
 from crosslift.functions.columns import ratio, tenure_band
+from crosslift.session import shared_root
 
 ARM = "sms_received_yn"
 PROFILE = ["grade_key", "age_key", "tenure_key", "channel_key"]
@@ -48,6 +49,15 @@ def _clean_text(c: str) -> Column:
     return F.when(v.isNull() | (v == ""), F.lit(UNKNOWN)).otherwise(v)
 
 
+def stored_profiles(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """`customer_profiles` checkpointed to the session's shared folder. Model fitting and
+    matching read their input several times; reading a stored copy keeps each pass from
+    recomputing the marts from the raw tables, and cuts the lineage a lost executor would
+    otherwise replay."""
+    shared_root(compare.sparkSession)
+    return customer_profiles(compare, cfg).checkpoint()
+
+
 def customer_profiles(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Compare rows with cleaned profile keys, pre and post items and satisfied flags."""
     pre, post = cfg.pre_suffix, cfg.post_suffix
@@ -101,7 +111,7 @@ def exposure_propensity(profiles: DataFrame, reg_param: float = 0.01) -> tuple[D
 def propensity_weighted_effect(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Unweighted, ATT-weighted and ATE-weighted effects, with the model's fit and the
     weights' effective control size."""
-    profiles = customer_profiles(compare, cfg)
+    profiles = stored_profiles(compare, cfg)
     scored, auc = exposure_propensity(profiles)
     p, exposed = F.col("propensity"), F.col(ARM) == 1
     att_w = F.when(exposed, F.lit(1.0)).otherwise(p / (1 - p))
@@ -154,7 +164,7 @@ def score_uplift(profiles: DataFrame, features, forests) -> DataFrame:
 def uplift_scores(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Per compared customer: expected post-month items if messaged and if not, and the
     gap (uplift) used to rank whom to message next."""
-    profiles = customer_profiles(compare, cfg)
+    profiles = stored_profiles(compare, cfg)
     features, forests = fit_uplift_models(profiles)
     return score_uplift(profiles, features, forests)
 
@@ -206,7 +216,7 @@ def matched_pairs(profiles: DataFrame, seed: int = 11) -> DataFrame:
 def matched_control_effect(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     """The effect on matched customers: both arms' group-index change over the pairs, and
     the mean within-pair difference of the item-count change."""
-    profiles = customer_profiles(compare, cfg)
+    profiles = stored_profiles(compare, cfg)
     pairs = matched_pairs(profiles)
     long = pairs.select(
         F.lit(1).alias(ARM), F.col("pre_items"), F.col("exposed_post_items").alias("post_items")
