@@ -20,14 +20,31 @@ from crosslift.functions.columns import ratio, sms_group, verdict
 ARM = "sms_received_yn"
 
 
-def group_month_stats(month: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def group_month_stats(month: DataFrame, by: Sequence[str] = (), assume_unique: bool = False) -> DataFrame:
     """Per (by..., arm, base_month): distinct customers, distinct satisfied customers, item
     total (every row counts, repeats included) and the group cross index."""
-    return month_stats(month, [*by, ARM, "base_month"])
+    return month_stats(month, [*by, ARM, "base_month"], assume_unique)
 
 
-def month_stats(month: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The group statistics of month rows per `keys`."""
+def month_stats(month: DataFrame, keys: Sequence[str], assume_unique: bool = False) -> DataFrame:
+    """The group statistics of month rows per `keys`.
+
+    With `assume_unique` the caller guarantees one row per (customer, month), as after
+    loading through `ingest`; distinct counts are then plain counts, aggregated map-side
+    per group, and no customer id is shuffled at all. On repeated rows the fast path
+    would count a customer twice, so it is never the default.
+    """
+    if assume_unique:
+        known = F.col("customer_id").isNotNull()
+        return (
+            month.groupBy(*keys)
+            .agg(
+                F.count("customer_id").alias("customer_count"),
+                F.count_if(known & (F.col("satisfied_item_count") >= 1)).alias("satisfied_customer_count"),
+                F.sum("product_total_count").alias("product_total_count"),
+            )
+            .withColumn("group_cross_index", ratio("product_total_count", "satisfied_customer_count"))
+        )
     per_customer = month.groupBy(*keys, "customer_id").agg(
         F.max(F.when(F.col("satisfied_item_count") >= 1, F.lit(1)).otherwise(F.lit(0))).alias("_sat"),
         F.sum("product_total_count").alias("_items"),
@@ -47,9 +64,10 @@ def month_stats(month: DataFrame, keys: Sequence[str]) -> DataFrame:
 _SUMMARY_MEASURES = ["customer_count", "satisfied_customer_count", "product_total_count", "group_cross_index"]
 
 
-def group_summary(month: DataFrame, cfg: StudyConfig, by: Sequence[str] = ()) -> DataFrame:
-    """One row per arm present: both months' counts and indexes, their change and growth."""
-    stats = group_month_stats(month, by)
+def group_summary(month: DataFrame, cfg: StudyConfig, by: Sequence[str] = (), assume_unique: bool = False) -> DataFrame:
+    """One row per arm present: both months' counts and indexes, their change and growth.
+    `assume_unique` is the fast path of `month_stats` for data with unique snapshots."""
+    stats = group_month_stats(month, by, assume_unique)
     months = [(cfg.pre_suffix, cfg.pre_month), (cfg.post_suffix, cfg.post_month)]
     wide = stats.groupBy(*by, ARM).agg(
         *[
@@ -92,16 +110,21 @@ def sms_effect(summary: DataFrame, cfg: StudyConfig, by: Sequence[str] = ()) ->
     )
 
 
-def item_contribution(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+def item_contribution(month: DataFrame, cfg: StudyConfig, assume_unique: bool = False) -> DataFrame:
     """Per item: distinct customers holding it, by arm and month, each arm's change and the
     gap between the changes.
 
     One scan: per (arm, month, customer) the max of each flag, then per arm the sums of
     those maxima for each month (at most two rows of 2×16 counts), then those rows are
-    turned into one row per item. No customer id leaves the first aggregation.
+    turned into one row per item. No customer id leaves the first aggregation; with
+    `assume_unique` (one row per customer and month) that aggregation is skipped and the
+    flags are summed directly.
     """
     flags = cfg.flag_columns
-    per_customer = month.groupBy(ARM, "base_month", "customer_id").agg(*[F.max(f).alias(f) for f in flags])
+    if assume_unique:
+        per_customer = month.select(ARM, "base_month", "customer_id", *flags)
+    else:
+        per_customer = month.groupBy(ARM, "base_month", "customer_id").agg(*[F.max(f).alias(f) for f in flags])
     known = F.col("customer_id").isNotNull()
 
     def count_in(m: str, f: str):

@@ -212,7 +212,8 @@ def clean_study_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     target = run_folder(spark, "clean-study")
     features = ingest.ingest_feature_snapshots(inp.features, f"{target}/feature_snapshots", f"{target}/feature_quarantine")
     sends = ingest.ingest_send_log(inp.sends, f"{target}/send_messages", f"{target}/send_quarantine")
-    return study.effect_row(features, sends, inp.cfg)
+    # The loaded snapshot table holds one row per customer and month by construction.
+    return study.effect_row(features, sends, inp.cfg, assume_unique=True)
 
 
 # --- profiles ----------------------------------------------------------------------------

@@ -189,10 +189,11 @@ def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace:
     return read_table(spark, _path(target, "report_cross_sms_effect"))
 
 
-def effect_row(features: DataFrame, sends: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """The effect row of one study, as a plan."""
+def effect_row(features: DataFrame, sends: DataFrame, cfg: StudyConfig, assume_unique: bool = False) -> DataFrame:
+    """The effect row of one study, as a plan; `assume_unique` when the features hold one
+    row per customer and month (as a table loaded through `ingest` does)."""
     marts = study_marts(features, sends, cfg)
-    return sms_effect(group_summary(marts["mart_cross_customer_month"], cfg), cfg)
+    return sms_effect(group_summary(marts["mart_cross_customer_month"], cfg, assume_unique=assume_unique), cfg)
 
 
 def with_key(df: DataFrame, name: str, value: str) -> DataFrame:

@@ -102,3 +102,23 @@ def test_tie_reads_as_no_difference(spark):
 
 def test_declared_schema_is_used(spark):
     assert golden.features(spark).schema == FEATURES_SCHEMA
+
+
+def test_unique_fast_path_matches_on_unique_rows(spark):
+    marts = study.study_marts(golden.features(spark), golden.sends(spark), CFG)
+    month = marts["mart_cross_customer_month"]
+    exact = sorted(tuple(r) for r in group_summary(month, CFG).collect())
+    fast = sorted(tuple(r) for r in group_summary(month, CFG, assume_unique=True).collect())
+    assert exact == fast
+    exact_items = sorted(tuple(r) for r in item_contribution(month, CFG).collect())
+    fast_items = sorted(tuple(r) for r in item_contribution(month, CFG, assume_unique=True).collect())
+    assert exact_items == fast_items
+
+
+def test_unique_fast_path_is_not_for_repeated_rows(spark):
+    rows = golden.feature_rows()
+    rows.append(next(r for r in rows if r["customer_id"] == 2 and r["base_month"] == "2025-12"))
+    marts, summary, _ = run(spark, features_rows=rows)
+    fast = group_summary(marts["mart_cross_customer_month"], CFG, assume_unique=True)
+    assert fast.filter("sms_received_yn = 1").first().customer_count_2512 == 6
+    assert summary.filter("sms_received_yn = 1").first().customer_count_2512 == 5
