@@ -52,6 +52,27 @@ def check_both_months(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     )
 
 
+def check_month_keys(month: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The two key checks of the month mart (repeated customer/month keys, and customers
+    whose number of distinct months is not 2) from one pass: rows are counted per
+    (customer, month), those counts are summarised per customer, and both issue counts are
+    read from that. The month mart is shuffled once instead of twice."""
+    per_key = month.groupBy("customer_id", "base_month").agg(F.count(F.lit(1)).alias("_n"))
+    per_customer = per_key.groupBy("customer_id").agg(
+        F.count_if(F.col("_n") > 1).alias("_repeated"),
+        F.count("base_month").alias("_months"),
+    )
+    counts = per_customer.agg(
+        F.coalesce(F.sum("_repeated"), F.lit(0)).cast("bigint").alias("_c0"),
+        F.count_if(F.col("_months") != 2).cast("bigint").alias("_c1"),
+    )
+    names = ["mart_cross_customer_month duplicate customer/month", f"customer must have both {cfg.pre_month} and {cfg.post_month}"]
+    stacked = F.array(
+        *[F.struct(F.lit(n).alias("check_name"), F.col(f"_c{i}").alias("issue_count")) for i, n in enumerate(names)]
+    )
+    return counts.select(F.explode(stacked).alias("c")).select("c.*")
+
+
 def _month_row_rules(cfg: StudyConfig) -> list[tuple[str, Column]]:
     flags = cfg.flag_columns
     n = F.col("satisfied_item_count")
@@ -161,8 +182,7 @@ def quality_report(
     parts = [
         check_population_unique(population),
         check_population_included(population),
-        check_month_unique(month),
-        check_both_months(month, cfg),
+        check_month_keys(month, cfg),
         check_month_rows(month, cfg),
         check_compare_unique(compare),
         check_arm_totals(summary, compare, cfg),
