@@ -8,7 +8,6 @@ folder under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

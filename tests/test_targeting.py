@@ -7,7 +7,6 @@ import collections
 import datetime as dt
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 import golden
