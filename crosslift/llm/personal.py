@@ -91,7 +91,7 @@ def words_near(text: str, spans: list[Span]) -> list[tuple[int, int, int, int, i
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Per row: the spans of the patterns, and the words near them."""
+    """Per row: the spans of the patterns, the words near them, and the text's length."""
     parts = [("entity", "long"), ("context", "long"), ("word", "long"), ("start", "long"), ("end", "long")]
     near = pa.list_(pa.struct([(n, pa.int64()) for n, _ in parts]))
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -102,10 +102,11 @@ def _scan(docs: DataFrame) -> DataFrame:
             found = [base_spans(t) for t in texts]
             words = [[dict(zip([n for n, _ in parts], w, strict=True)) for w in words_near(t, s)] if s else [] for t, s in zip(texts, found, strict=True)]
             rows = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in own] for own in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, spans), pa.array(words, near)], ["doc_id", "base", "near"])
+            sizes = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, spans), pa.array(words, near), sizes], ["doc_id", "base", "near", "n_chars"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"doc_id {kind}, base array<struct<kind:string,start:long,end:long>>, near array<struct<{','.join(f'{n}:{t}' for n, t in parts)}>>"
+    shape = f"doc_id {kind}, base array<struct<kind:string,start:long,end:long>>, near array<struct<{','.join(f'{n}:{t}' for n, t in parts)}>>, n_chars long"
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, shape)
 
 
@@ -138,22 +139,30 @@ def word_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def revealing_words(near: DataFrame, docs: DataFrame, threshold: float = 0.9, min_contexts: int = 2) -> DataFrame:
+def revealing_words(near: DataFrame, docs: DataFrame, most_words: int, threshold: float = 0.9, min_contexts: int = 2) -> DataFrame:
     """(entity, word) pairs where the word gives the entity away.
 
-    `near` has entity, context and word. A pair needs `min_contexts` different contexts, so
-    that a chance meeting, or copies of one document, prove nothing.
+    `near` has row, start, entity, context and word; `docs` has at most `most_words` words. A
+    pair needs `min_contexts` different contexts, so that a chance meeting, or copies of one
+    document, prove nothing.
     """
     mentions = near.groupBy("entity", "context", "word").agg(F.count("*").alias("n"))
     pairs = mentions.groupBy("entity", "word").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
     pairs = stored(pairs, "personal-pairs")
     around = pairs.groupBy("entity").agg(F.sum("together").alias("n_entity"))
-    pairs = pairs.where(F.col("contexts") >= min_contexts)
+
+    def tells(n_word: str, total: float):
+        """Whether log(p(both) / p(entity) p(word)) reaches its share of -log p(entity)."""
+        common = F.greatest(F.col(n_word), F.col("together")) / F.col("together")
+        return F.log(common) <= (1 - threshold) * F.log(F.greatest(F.lit(total) / F.col("n_entity"), F.lit(1.0)))
+
+    # A word seen near so many entities that it cannot pass needs no counting elsewhere.
+    least = near.select("row", "start", "word").distinct().groupBy("word").agg(F.count("*").alias("n_near"))
+    pairs = pairs.where(F.col("contexts") >= min_contexts).join(around, "entity").join(least, "word").where(tells("n_near", float(most_words + 1)))
+    pairs = stored(pairs.select("entity", "word", "together", "n_entity"), "personal-candidates")
     counts = stored(word_counts(docs, pairs.select("word")), "personal-counts")
     total = float((counts.where("word is null").agg(F.sum("n")).first()[0] or 0) + 1)
-    known = pairs.join(counts.withColumnRenamed("n", "n_word"), "word").join(around, "entity")
-    shared = F.log(F.col("together") * total / (F.col("n_entity") * F.greatest("n_word", "together")))
-    return known.where(shared >= threshold * F.log(F.lit(total) / F.col("n_entity"))).select("entity", "word")
+    return pairs.join(counts.withColumnRenamed("n", "n_word"), "word").where(tells("n_word", total)).select("entity", "word")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_contexts: int = 2) -> DataFrame:
@@ -166,7 +175,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_contexts: in
     """
     found = stored(_scan(docs).withColumn("row", F.monotonically_increasing_id()), "personal-spans")
     near = found.select("row", F.inline("near"))
-    telling = stored(revealing_words(near, docs, threshold, min_contexts), "personal-telling")
+    most_words = found.agg(F.sum("n_chars")).first()[0] or 0
+    telling = stored(revealing_words(near, docs, most_words, threshold, min_contexts), "personal-telling")
     terms = near.join(telling, ["entity", "word"]).groupBy(F.col("row").alias("term_row"))
     terms = terms.agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
     names = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
