@@ -13,8 +13,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 # Configuration tables are tiny by nature (a handful of studies, 16 rules per set); this
-# bound protects the driver if a wrong table is passed in.
-MAX_CONFIG_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -127,16 +125,9 @@ def _yymm(month: str) -> str:
     return month[2:4] + month[5:7]
 
 
-def _collect_config(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def load_rules(item_rules: DataFrame, rule_set: str = "default") -> tuple[ItemRule, ...]:
     """The rules of one rule set, ordered by item_no."""
-    rows = _collect_config(item_rules.filter(item_rules.rule_set == rule_set), "item_rules")
+    rows = item_rules.filter(item_rules.rule_set == rule_set).collect()
     if not rows:
         raise ValueError(f"rule set {rule_set!r} has no rules")
     return tuple(
@@ -148,18 +139,18 @@ def load_rules(item_rules: DataFrame, rule_set: str = "default") -> tuple[ItemRu
 
 
 def rule_sets(item_rules: DataFrame) -> list[str]:
-    return sorted(r.rule_set for r in _collect_config(item_rules.select("rule_set").distinct(), "item_rules"))
+    return sorted(r.rule_set for r in item_rules.select("rule_set").distinct().collect())
 
 
 def load_study(study_params: DataFrame, study_id: str = "base", items: tuple[ItemRule, ...] = DEFAULT_ITEMS) -> StudyConfig:
-    rows = _collect_config(study_params.filter(study_params.study_id == study_id), "study_params")
+    rows = study_params.filter(study_params.study_id == study_id).collect()
     if len(rows) != 1:
         raise ValueError(f"study {study_id!r} must be defined exactly once, found {len(rows)}")
     return _study_from_row(rows[0], items)
 
 
 def load_studies(study_params: DataFrame, items: tuple[ItemRule, ...] = DEFAULT_ITEMS) -> list[StudyConfig]:
-    rows = _collect_config(study_params, "study_params")
+    rows = study_params.collect()
     return [_study_from_row(r, items) for r in sorted(rows, key=lambda r: r.study_id)]
 
 

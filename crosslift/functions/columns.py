@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crosslift.config import ItemRule, Labels, StudyConfig
 
 # A well-formed snapshot month: four digits, a hyphen and a month 01 to 12, nothing else.
-WELL_FORMED_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+WELL_FORMED_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def col(c: str | Column) -> Column:

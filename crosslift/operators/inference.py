@@ -82,13 +82,29 @@ def _bootstrap_draw(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"replicate": [int(pdf["replicate"].iloc[0])], "effect": [effect_of(k[1], k[0], pre, post)]})
 
 
+def draw_customers(rng: np.random.Generator, customers: np.ndarray, chosen: int) -> np.ndarray:
+    """How many of `chosen` customers, drawn without replacement, fall into each pattern.
+
+    Every customer is first taken with the same probability; the surplus over `chosen` is
+    then put back, or the shortfall taken, at random. By symmetry the result is a uniform
+    draw, and it works for populations of any size.
+    """
+    total = int(customers.sum())
+    taken = rng.binomial(customers, chosen / total) if total else np.zeros_like(customers)
+    surplus = int(taken.sum()) - chosen
+    pool = taken if surplus > 0 else customers - taken
+    places = rng.choice(int(pool.sum()), size=abs(surplus), replace=False) if surplus else np.zeros(0, np.int64)
+    moved = np.bincount(np.searchsorted(np.cumsum(pool), places, side="right"), minlength=len(customers))
+    return taken - moved if surplus > 0 else taken + moved
+
+
 def _permutation_draw(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["pre_items", "post_items"], kind="stable")
     rng = np.random.default_rng([int(pdf["seed"].iloc[0]), int(pdf["replicate"].iloc[0])])
     pre, post = pdf["pre_items"].to_numpy(), pdf["post_items"].to_numpy()
     n = pdf["customers"].to_numpy().astype(np.int64)
     exposed = int(pdf["exposed_total"].iloc[0])
-    k1 = rng.multivariate_hypergeometric(n, exposed) if exposed else np.zeros(len(n), dtype=np.int64)
+    k1 = draw_customers(rng, n, exposed)
     return pd.DataFrame({"replicate": [int(pdf["replicate"].iloc[0])], "effect": [effect_of(k1, n - k1, pre, post)]})
 
 

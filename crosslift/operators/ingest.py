@@ -7,9 +7,9 @@ latest version per key. Latest-per-key is a `row_number` over the key ordered by
 before the shuffle, so even a key repeated across a third of the input ships one row per
 map task.
 
-Merges (late batches into a stored table) rewrite only the partitions a batch touches,
-through a staging copy in the shared folder, and are idempotent: merging the same batch
-twice leaves the same rows.
+Late batches of snapshots rewrite only the months they touch, through a staging copy in the
+shared folder; late batches of messages are stored beside the earlier ones and reconciled on
+reading. Either way, merging the same batch twice leaves the same rows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from crosslift.sources.sinks import overwrite_partitions, path_exists, read_tabl
 
 FEATURE_KEY = ["customer_id", "base_month"]
 MESSAGE_KEY = ["message_id"]
+FIRST_BATCH = "first load"
 FEATURE_COLUMNS = [f.name for f in FEATURES_SCHEMA.fields]
 
 
@@ -89,10 +90,6 @@ def clean_send_log(sends: DataFrame) -> DataFrame:
     return latest_per_key(accepted, MESSAGE_KEY).select(*MESSAGE_COLUMNS)
 
 
-def with_send_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("send_month", F.date_format("send_date", "yyyy-MM"))
-
-
 # --- stored tables -----------------------------------------------------------------------
 
 
@@ -113,17 +110,34 @@ def read_feature_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return _ordered(read_table(spark, path), FEATURE_COLUMNS)
 
 
+def _message_versions(sends: DataFrame, batch_id: str) -> DataFrame:
+    return clean_send_log(sends).withColumn("batch_id", F.lit(batch_id))
+
+
 def ingest_send_log(sends: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the message table (partitioned by send month) and its quarantine; a rerun
-    replaces both. Returns the stored message table."""
+    """Write the message table and its quarantine; a rerun replaces both. Returns the stored
+    messages.
+
+    The table holds, per loaded batch, the batch's latest row of each message. Reading it
+    picks the latest of those, so a later batch never has to search or rewrite older rows.
+    """
     spark = sends.sparkSession
     write_table(quarantine_send_rows(sends), quarantine_path, replace=True)
-    write_table(with_send_month(clean_send_log(sends)), clean_path, replace=True, partition_by=["send_month"])
+    write_table(_message_versions(sends, FIRST_BATCH), clean_path, replace=True, partition_by=["batch_id"])
     return read_send_log(spark, clean_path)
 
 
 def read_send_log(spark: SparkSession, path: str) -> DataFrame:
-    return _ordered(read_table(spark, path), MESSAGE_COLUMNS)
+    """One row per message_id: the latest over all loaded batches."""
+    return latest_per_key(_ordered(read_table(spark, path), MESSAGE_COLUMNS), MESSAGE_KEY)
+
+
+def compact_send_log(spark: SparkSession, path: str, compact_path: str, *, replace: bool = False) -> DataFrame:
+    """Write the messages at `path` to a new table without superseded rows; further batches
+    can be merged into that one."""
+    messages = read_send_log(spark, path).withColumn("batch_id", F.lit(FIRST_BATCH))
+    write_table(messages, compact_path, replace=replace, partition_by=["batch_id"])
+    return read_send_log(spark, compact_path)
 
 
 def _staging(spark: SparkSession, what: str) -> str:
@@ -138,22 +152,17 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def _merge_partitions(
-    spark: SparkSession,
-    target_path: str,
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    partition_col: str,
-    touched: DataFrame,
+    spark: SparkSession, target_path: str, target: DataFrame, batch: DataFrame, keys: Sequence[str], partition_col: str
 ) -> None:
-    """Rewrite the partitions listed in `touched` with the latest row per key of the
-    target's rows there plus the batch. The semi join on the partition column lets
-    dynamic partition pruning skip every other partition of the target."""
-    affected = target.join(touched, partition_col, "left_semi")
+    """Rewrite the batch's partitions with the latest row per key of the target's rows there
+    plus the batch. `partition_col` is part of the key, so no row changes partition. The few
+    partition values are read first: as literals they keep the scan to those partitions."""
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    affected = target.filter(F.col(partition_col).isin(touched))
     merged = latest_per_key(affected.unionByName(batch), keys)
     staging = _staging(spark, "merge")
     merged.write.partitionBy(partition_col).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), target_path, [partition_col])
+    overwrite_partitions(spark.read.schema(merged.schema).parquet(staging), target_path, [partition_col])
     _delete_own(spark, staging)
 
 
@@ -173,8 +182,7 @@ def upsert_feature_snapshots(
         write_table(batch, target_path, partition_by=["base_month"])
         return read_feature_snapshots(spark, target_path)
     target = spark.read.parquet(target_path).select(*FEATURE_COLUMNS)
-    touched = batch.select("base_month").distinct()
-    _merge_partitions(spark, target_path, target, batch, FEATURE_KEY, "base_month", touched)
+    _merge_partitions(spark, target_path, target, batch, FEATURE_KEY, "base_month")
     return read_feature_snapshots(spark, target_path)
 
 
@@ -183,17 +191,8 @@ def upsert_send_log(
 ) -> DataFrame:
     """Merge a late batch of raw send rows into the stored message table by message_id.
 
-    A message may move to another send month between versions, so the partitions touched
-    are the batch's months plus the months holding the batch's message ids in the target
-    (found by a semi join that reads only two columns of the target).
+    Only the batch itself is read and written. Merging a batch again replaces its own rows.
     """
     _write_batch_quarantine(quarantine_send_rows(batch_raw), quarantine_path, batch_id)
-    batch = with_send_month(clean_send_log(batch_raw))
-    if not path_exists(spark, target_path):
-        write_table(batch, target_path, partition_by=["send_month"])
-        return read_send_log(spark, target_path)
-    target = spark.read.parquet(target_path).select(*MESSAGE_COLUMNS, "send_month")
-    moved = target.select("message_id", "send_month").join(batch.select("message_id"), "message_id", "left_semi")
-    touched = batch.select("send_month").unionByName(moved.select("send_month")).distinct()
-    _merge_partitions(spark, target_path, target, batch, MESSAGE_KEY, "send_month", touched)
+    overwrite_partitions(_message_versions(batch_raw, f"batch {batch_id}"), target_path, ["batch_id"])
     return read_send_log(spark, target_path)

@@ -43,8 +43,7 @@ def effect_by_rule_set(
     """One effect row per rule set; a rule set with no scored rows still gets its row."""
     pop = population(features, sends, cfg)
     included = pop.filter(F.col("analysis_included_yn") == 1).select("customer_id", "sms_received_yn")
-    rows = valid_snapshots(features, cfg).join(included, "customer_id", "inner")
-    long = counts_by_rule_set(rows, sets, ["customer_id", "base_month", "sms_received_yn"])
+    long = counts_by_rule_set(valid_snapshots(features, cfg), sets, ["customer_id", "base_month"]).join(included, "customer_id", "inner")
     eff = sms_effect(group_summary(long, cfg, by=["rule_set"]), cfg, by=["rule_set"]).drop("interpretation")
     spark: SparkSession = features.sparkSession
     names = spark.createDataFrame([(n,) for n in sets], "rule_set string")

@@ -42,8 +42,10 @@ def customer_month(features: DataFrame, population: DataFrame, cfg: StudyConfig)
     """The customer-month mart: every valid pre or post snapshot of an included customer.
 
     The inner join on customer_id drops NULL ids and keeps repeated snapshot rows repeated.
-    Arm comes from the population; attributes are the row's own.
+    Arm comes from the population; attributes are the row's own. Rows are scored before the
+    join, so its shuffle carries flags and counts instead of the raw measures.
     """
     included = population.filter(F.col("analysis_included_yn") == 1).select("customer_id", "sms_received_yn")
-    rows = valid_snapshots(features, cfg).join(included, "customer_id", "inner")
-    return score_rows(rows, cfg.items, ["customer_id", "base_month", "sms_received_yn", *ATTRIBUTES])
+    scored = score_rows(valid_snapshots(features, cfg), cfg.items, ["customer_id", "base_month", *ATTRIBUTES])
+    rows = scored.join(included, "customer_id", "inner")
+    return rows.select("customer_id", "base_month", "sms_received_yn", *scored.columns[2:])

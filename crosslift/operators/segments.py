@@ -115,8 +115,8 @@ def monthly_index_trend(features: DataFrame, population: DataFrame, cfg: StudyCo
     arms = population.filter(F.col("customer_id").isNotNull()).select("customer_id", ARM)
     rows = features.filter(
         well_formed_month("base_month") & is_zero_or_null("is_test_customer") & is_zero_or_null("is_closed_customer")
-    ).join(arms, "customer_id", "inner")
-    scored = score_rows(rows, cfg.items, ["customer_id", "base_month", ARM])
+    )
+    scored = score_rows(rows, cfg.items, ["customer_id", "base_month"]).join(arms, "customer_id", "inner")
     return month_stats(scored, [ARM, "base_month"]).select(
         ARM, "base_month", "customer_count", "satisfied_customer_count", "product_total_count", "group_cross_index"
     )

@@ -179,14 +179,14 @@ def _maybe_broadcast(small: DataFrame, limit: int) -> DataFrame:
 
 def exact_ranks(rows: DataFrame, keys: list[str], seed: int = 11) -> DataFrame:
     """A random rank 1..n within each `keys` group, exact and unique, without putting a
-    large group into one task: rows are spread over hash buckets sized to the group, each
-    bucket is ranked on its own, and bucket offsets come from the small table of bucket
-    sizes."""
+    large group into one task: the hash that orders the rows is cut into equal ranges, as
+    many as the group's size asks for, each range is ranked on its own, and offsets come from
+    the small table of range sizes. Ranks are the same for any number of ranges."""
     order = F.xxhash64("customer_id", F.lit(seed))
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / RANK_BUCKET_ROWS)).cast("long"))
     bucketed = rows.join(_maybe_broadcast(sizes, BROADCAST_PROFILES), keys).withColumn(
-        "_bucket", F.pmod(F.xxhash64("customer_id", F.lit(seed + 1)), F.col("_buckets"))
+        "_bucket", F.shiftright((F.shiftright(order, 32) + F.lit(1 << 31)) * F.col("_buckets"), 32)
     )
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order, "customer_id"))

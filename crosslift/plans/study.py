@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crosslift.config import StudyConfig, load_rules, load_study
 from crosslift.operators.compare import customer_compare
@@ -47,6 +46,7 @@ REPORT_NAMES = (
     *[f"report_cross_adjusted_by_{k}" for k in STRATA_REPORTS],
 )
 QUALITY_NAME = "quality_report"
+ALL_NAMES = (*MART_NAMES, *REPORT_NAMES, QUALITY_NAME)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def _path(target: str, name: str) -> str:
 
 
 class _JobState:
-    """A job's marker in its target folder: 'running' while it writes, 'complete' after.
+    """A job's marker in its target folder: 'waiting' or 'running' until it is 'complete'.
 
     Tables left by a run that never reached 'complete' belong to a stopped run and are
     replaced on the next run; a complete set is only replaced on request.
@@ -101,17 +101,21 @@ class _JobState:
     def __init__(self, spark: SparkSession, target: str, job: str):
         self.spark, self.path = spark, _path(target, f"_{job}_state")
 
-    def begin(self, names: tuple[str, ...], replace: bool, target: str) -> bool:
-        """Returns whether existing tables may be overwritten."""
-        state = read_marker(self.spark, self.path)
+    def read(self) -> str | None:
+        return read_marker(self.spark, self.path)
+
+    def begin(self, names: tuple[str, ...], replace: bool, target: str) -> None:
+        """Refuses to go on when that would replace complete tables unasked."""
         existing = [n for n in names if table_exists(self.spark, _path(target, n))]
-        if existing and not replace and state != "running":
+        if existing and not replace and self.read() not in ("running", "waiting"):
             raise TableExistsError(f"tables {existing} exist in {target}; pass replace=True to replace them")
-        write_marker(self.spark, self.path, "running")
-        return True
+        self.mark("running")
+
+    def mark(self, state: str) -> None:
+        write_marker(self.spark, self.path, state)
 
     def complete(self) -> None:
-        write_marker(self.spark, self.path, "complete")
+        self.mark("complete")
 
 
 def build_analysis_marts(
@@ -181,11 +185,27 @@ def write_quality_report(spark: SparkSession, target: str, cfg: StudyConfig, *,
 
 
 def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace: bool = False) -> DataFrame:
-    """Marts, reports, checks and views for one study; returns its stored effect row."""
-    build_analysis_marts(spark, inputs.features, inputs.sends, inputs.cfg, target, replace=replace)
-    produce_cross_reports(spark, target, inputs.cfg, replace=replace)
-    write_quality_report(spark, target, inputs.cfg, replace=replace)
-    register_views(spark, {n: _path(target, n) for n in (*MART_NAMES, QUALITY_NAME)})
+    """Marts, reports, checks and views for one study; returns its stored effect row.
+
+    After a stop, a rerun goes on with the stage that was not complete.
+    """
+    whole = _JobState(spark, target, "study")
+    stages = {
+        "marts": lambda: build_analysis_marts(spark, inputs.features, inputs.sends, inputs.cfg, target),
+        "reports": lambda: produce_cross_reports(spark, target, inputs.cfg),
+        "quality": lambda: write_quality_report(spark, target, inputs.cfg),
+    }
+    if whole.read() != "running":
+        if not replace and any(table_exists(spark, _path(target, n)) for n in ALL_NAMES):
+            raise TableExistsError(f"{target} holds a study; pass replace=True to replace it")
+        for stage in stages:
+            _JobState(spark, target, stage).mark("waiting")
+        whole.mark("running")
+    for stage, run in stages.items():
+        if _JobState(spark, target, stage).read() != "complete":
+            run()
+    whole.complete()
+    register_views(spark, {n: _path(target, n) for n in ALL_NAMES})
     return read_table(spark, _path(target, "report_cross_sms_effect"))
 
 
@@ -194,7 +214,3 @@ def effect_row(features: DataFrame, sends: DataFrame, cfg: StudyConfig, assume_u
     row per customer and month (as a table loaded through `ingest` does)."""
     marts = study_marts(features, sends, cfg)
     return sms_effect(group_summary(marts["mart_cross_customer_month"], cfg, assume_unique=assume_unique), cfg)
-
-
-def with_key(df: DataFrame, name: str, value: str) -> DataFrame:
-    return df.select(F.lit(value).alias(name), *df.columns)

@@ -74,7 +74,8 @@ def read_study_params(spark: SparkSession, path: str) -> DataFrame:
 
 def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Column] | None) -> DataFrame:
     """Project `df` onto `schema`: each declared column is the mapped source column or
-    expression (default: the column of the same name), cast to the declared type."""
+    expression (default: the column of the same name). Ids and amounts keep their type; other
+    columns are cast to the declared one."""
     mapping = dict(mapping or {})
     floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
     cols = []
@@ -83,7 +84,8 @@ def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Co
         expr = F.col(src) if isinstance(src, str) else src
         if isinstance(src, str) and src in floating:
             expr = F.when(~F.isnan(expr), expr)
-        cols.append(expr.cast(f.dataType).alias(f.name))
+        own_type = f.name == "customer_id" or isinstance(f.dataType, T.DecimalType)
+        cols.append((expr if own_type else expr.cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 
