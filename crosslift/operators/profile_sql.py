@@ -2,7 +2,6 @@
 independent statement of what the DataFrame operators compute. Counts are cast to BIGINT
 and ratios computed in DOUBLE, matching the operators' types."""
 
-from crosslift.operators.study_sql import STUDY_CTES
 
 WELL_FORMED = "regexp_full_match({c}, '[0-9]{{4}}-(0[1-9]|1[0-2])')"
 
@@ -118,20 +117,6 @@ WHERE s.customer_id IS NOT NULL
 GROUP BY s.customer_id
 """
 
-ITEM_COUNT_DISTRIBUTION_SQL = (
-    STUDY_CTES
-    + """
-, counts AS (
-    SELECT sms_received_yn, base_month, satisfied_item_count, CAST(COUNT(*) AS BIGINT) AS rows
-    FROM customer_month
-    GROUP BY sms_received_yn, base_month, satisfied_item_count
-)
-SELECT sms_received_yn, base_month, satisfied_item_count, rows,
-       CAST(rows AS DOUBLE) / SUM(rows) OVER (PARTITION BY sms_received_yn, base_month) AS share
-FROM counts
-"""
-)
-
 PANEL_GAPS_SQL = f"""
 WITH months AS (
     SELECT DISTINCT customer_id, base_month FROM customer_monthly_features
@@ -217,33 +202,6 @@ def _latest(table: str, keys: list[str], columns: list[str], where: str) -> str:
     QUALIFY ROW_NUMBER() OVER (PARTITION BY {", ".join(keys)} ORDER BY loaded_at DESC, {ties}) = 1"""
 
 
-def _clean_study_effect_sql() -> str:
-    from crosslift.operators.study_sql import SMS_EFFECT_SELECT, study_ctes
-    from crosslift.sources.schemas import FEATURES_SCHEMA, SENDS_SCHEMA
-
-    features = _latest(
-        "customer_monthly_features",
-        ["customer_id", "base_month"],
-        [f.name for f in FEATURES_SCHEMA.fields],
-        f"customer_id IS NOT NULL AND COALESCE({WELL_FORMED.format(c='base_month')}, FALSE)",
-    )
-    sends = _latest(
-        "sms_campaign_send",
-        ["message_id"],
-        [f.name for f in SENDS_SCHEMA.fields],
-        "customer_id IS NOT NULL AND send_date IS NOT NULL AND send_status IS NOT NULL",
-    )
-    return (
-        f"WITH clean_features AS ({features}),\nclean_sends AS ({sends}),\n"
-        + study_ctes("clean_features", "clean_sends")
-        + SMS_EFFECT_SELECT
-    )
-
-
-# The base effect on the cleaned inputs: current snapshot versions and final message rows.
-CLEAN_STUDY_EFFECT_SQL = _clean_study_effect_sql()
-
-
 def _feature_null_profile_sql() -> str:
     from crosslift.sources.schemas import FEATURES_SCHEMA
 

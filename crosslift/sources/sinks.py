@@ -104,23 +104,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_tables(
-    outputs: Mapping[str, DataFrame],
-    target: str,
-    *,
-    replace: bool = False,
-    partition_by: Mapping[str, Sequence[str]] | None = None,
-) -> dict[str, str]:
-    """Write each named output under `target`; returns name -> path."""
-    partition_by = dict(partition_by or {})
-    paths = {}
-    for name, df in outputs.items():
-        path = f"{target.rstrip('/')}/{name}"
-        write_table(df, path, replace=replace, partition_by=partition_by.get(name))
-        paths[name] = path
-    return paths
-
-
 def write_tables_together(
     outputs: Mapping[str, DataFrame], paths: Mapping[str, str], *, replace: bool = False, workers: int = 4
 ) -> None:

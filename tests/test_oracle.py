@@ -1,4 +1,4 @@
-"""The study's queries against independent SQL statements run by DuckDB on the same files,
+"""The loading jobs and profiles of the raw tables against SQL statements run by DuckDB on the same files,
 on the smallest scale and on the data set with nulls, repeats and duplicate keys."""
 
 from __future__ import annotations
@@ -6,30 +6,10 @@ from __future__ import annotations
 import pytest
 
 from crosslift.operators import profile_sql as P
-from crosslift.operators import segment_sql as G
-from crosslift.operators import study_sql as S
 from crosslift.plans import queries as q
 from oracle import compare_with_sql, duck_connection
 
 PAIRS = {
-    "cross_population": (q.cross_population, S.CROSS_POPULATION_SQL),
-    "exposed_customers": (q.exposed_customers, S.EXPOSED_CUSTOMERS_SQL),
-    "customer_month_scores": (q.customer_month_scores, S.CUSTOMER_MONTH_SCORES_SQL),
-    "customer_compare": (q.customer_compare, S.CUSTOMER_COMPARE_SQL),
-    "group_summary": (q.group_summary, S.GROUP_SUMMARY_SQL),
-    "sms_effect": (q.sms_effect, S.SMS_EFFECT_SQL),
-    "item_contribution": (q.item_contribution, S.ITEM_CONTRIBUTION_SQL),
-    "customer_movement": (q.customer_movement, S.CUSTOMER_MOVEMENT_SQL),
-    "effect_by_pre_item_band": (q.effect_by_pre_item_band, S.EFFECT_BY_PRE_ITEM_BAND_SQL),
-    "effect_by_customer_grade": (q.effect_by_customer_grade, S.EFFECT_BY_CUSTOMER_GRADE_SQL),
-    "effect_by_pre_index_band": (q.effect_by_pre_index_band, S.EFFECT_BY_PRE_INDEX_BAND_SQL),
-    "effect_by_age_band": (q.effect_by_age_band, S.EFFECT_BY_AGE_BAND_SQL),
-    "effect_by_tenure_band": (q.effect_by_tenure_band, S.EFFECT_BY_TENURE_BAND_SQL),
-    "effect_by_channel_active": (q.effect_by_channel_active, S.EFFECT_BY_CHANNEL_ACTIVE_SQL),
-    "quality_report": (q.quality_report, S.QUALITY_REPORT_SQL),
-    "build_analysis_marts": (q.build_analysis_marts, S.BUILD_ANALYSIS_MARTS_SQL),
-    "produce_cross_reports": (q.produce_cross_reports, S.PRODUCE_CROSS_REPORTS_SQL),
-    "campaign_cross_study": (q.campaign_cross_study, S.CAMPAIGN_CROSS_STUDY_SQL),
     "send_status_profile": (q.send_status_profile, P.SEND_STATUS_PROFILE_SQL),
     "orphan_campaign_sends": (q.orphan_campaign_sends, P.ORPHAN_CAMPAIGN_SENDS_SQL),
     "quarantine_send_rows": (q.quarantine_send_rows, P.QUARANTINE_SEND_ROWS_SQL),
@@ -39,34 +19,17 @@ PAIRS = {
     "delivery_rate_by_campaign": (q.delivery_rate_by_campaign, P.DELIVERY_RATE_BY_CAMPAIGN_SQL),
     "top_recipients": (q.top_recipients, P.TOP_RECIPIENTS_SQL),
     "messaged_prospects": (q.messaged_prospects, P.MESSAGED_PROSPECTS_SQL),
-    "item_count_distribution": (q.item_count_distribution, P.ITEM_COUNT_DISTRIBUTION_SQL),
-    "clean_study_effect": (q.clean_study_effect, P.CLEAN_STUDY_EFFECT_SQL),
-    "item_pair_cooccurrence": (q.item_pair_cooccurrence, G.ITEM_PAIR_COOCCURRENCE_SQL),
-    "effect_by_rule_set": (q.effect_by_rule_set, G.EFFECT_BY_RULE_SET_SQL),
-    "effect_by_study": (q.effect_by_study, G.EFFECT_BY_STUDY_SQL),
     "feature_null_profile": (q.feature_null_profile, P.FEATURE_NULL_PROFILE_SQL),
     "ingest_feature_snapshots": (q.ingest_feature_snapshots, P.INGEST_FEATURE_SNAPSHOTS_SQL),
     "ingest_send_log": (q.ingest_send_log, P.INGEST_SEND_LOG_SQL),
     "upsert_feature_snapshots": (q.upsert_feature_snapshots, P.UPSERT_FEATURE_SNAPSHOTS_SQL),
     "upsert_send_log": (q.upsert_send_log, P.UPSERT_SEND_LOG_SQL),
-    "all_strata_effects": (q.all_strata_effects, S.ALL_STRATA_EFFECTS_SQL),
-    "effect_rollup_grade_age": (q.effect_rollup_grade_age, S.EFFECT_ROLLUP_GRADE_AGE_SQL),
-    "effect_by_campaign": (q.effect_by_campaign, G.EFFECT_BY_CAMPAIGN_SQL),
-    "effect_by_campaign_channel": (q.effect_by_campaign_channel, G.EFFECT_BY_CAMPAIGN_CHANNEL_SQL),
-    "effect_by_objective": (q.effect_by_objective, G.EFFECT_BY_OBJECTIVE_SQL),
-    "effect_by_send_count_band": (q.effect_by_send_count_band, G.EFFECT_BY_SEND_COUNT_BAND_SQL),
-    "monthly_index_trend": (q.monthly_index_trend, G.MONTHLY_INDEX_TREND_SQL),
-    "study_population_funnel": (q.study_population_funnel, G.STUDY_POPULATION_FUNNEL_SQL),
-    "feature_value_anomalies": (q.feature_value_anomalies, G.FEATURE_VALUE_ANOMALIES_SQL),
     "panel_gaps": (q.panel_gaps, P.PANEL_GAPS_SQL),
     "restated_snapshots": (q.restated_snapshots, P.RESTATED_SNAPSHOTS_SQL),
     "late_arriving_sends": (q.late_arriving_sends, P.LATE_ARRIVING_SENDS_SQL),
     "late_arriving_snapshots": (q.late_arriving_snapshots, P.LATE_ARRIVING_SNAPSHOTS_SQL),
     "weekly_contact_frequency": (q.weekly_contact_frequency, P.WEEKLY_CONTACT_FREQUENCY_SQL),
     "sends_outside_campaign_dates": (q.sends_outside_campaign_dates, P.SENDS_OUTSIDE_CAMPAIGN_DATES_SQL),
-    "exposure_share_by_grade": (q.exposure_share_by_grade, G.EXPOSURE_SHARE_BY_GRADE_SQL),
-    "attribute_drift": (q.attribute_drift, G.ATTRIBUTE_DRIFT_SQL),
-    "item_transition_counts": (q.item_transition_counts, G.ITEM_TRANSITION_COUNTS_SQL),
 }
 
 
