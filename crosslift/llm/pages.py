@@ -89,9 +89,9 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         role = "" if m["end"] else _role(tag, m["rest"])
         if tag in INLINE and role != "off" and not (m["end"] and any(t == tag for t, _ in stack)):
             continue
-        if tag not in INLINE:
-            yield path, "", link
         if m["end"]:
+            if tag not in INLINE:
+                yield path, "", link
             at = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
             if at is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[at:])):
                 del stack[at:]
@@ -102,6 +102,8 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
                     break
                 if stack[i][0] not in INLINE and stack[i][0] not in CLOSED_BY:
                     break
+            if tag not in INLINE:
+                yield tuple(name for _, name in stack), "", link
             stack.append((tag, f"{tag}.{role}" if role else tag))
         path = tuple(name for _, name in stack)
 
