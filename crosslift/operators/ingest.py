@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crosslift.functions.columns import well_formed_month
 from crosslift.session import shared_root
 from crosslift.sources.schemas import FEATURES_SCHEMA, MESSAGE_COLUMNS
-from crosslift.sources.sinks import overwrite_partitions, path_exists, read_table, write_table
+from crosslift.sources.sinks import overwrite_partitions, path_exists, read_table, table_exists, write_table
 
 FEATURE_KEY = ["customer_id", "base_month"]
 MESSAGE_KEY = ["message_id"]
@@ -194,5 +194,9 @@ def upsert_send_log(
     Only the batch itself is read and written. Merging a batch again replaces its own rows.
     """
     _write_batch_quarantine(quarantine_send_rows(batch_raw), quarantine_path, batch_id)
-    overwrite_partitions(_message_versions(batch_raw, f"batch {batch_id}"), target_path, ["batch_id"])
+    versions = _message_versions(batch_raw, f"batch {batch_id}")
+    if table_exists(spark, target_path):
+        overwrite_partitions(versions, target_path, ["batch_id"])
+    else:
+        write_table(versions, target_path, partition_by=["batch_id"])
     return read_send_log(spark, target_path)
