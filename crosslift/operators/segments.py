@@ -110,6 +110,29 @@ def effect_by_send_count_band(month: DataFrame, sends: DataFrame, cfg: StudyConf
     )
 
 
+def weekly_peak(sends: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Per customer: the most distinct delivered messages in one Monday-to-Sunday week of the window."""
+    hits = sends.filter(delivered("send_status", cfg) & in_window("send_date", cfg) & F.col("customer_id").isNotNull())
+    weekly = hits.select("customer_id", F.date_trunc("week", "send_date").alias("_week"), "message_id").distinct()
+    return weekly.groupBy("customer_id", "_week").agg(F.count("message_id").alias("_n")).groupBy("customer_id").agg(F.max("_n").alias("peak"))
+
+
+def effect_by_weekly_contact_band(month: DataFrame, sends: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The index change by a customer's busiest week, against customers without a message:
+    where more messages a week stop helping."""
+    peak = F.coalesce(F.col("peak"), F.lit(0))
+    band = F.when(peak >= 5, F.lit("5+")).otherwise(peak.cast("string"))
+    rows = month.join(weekly_peak(sends, cfg), "customer_id", "left").withColumn("weekly_band", band)
+    per_band = _diff_per_group(rows, "weekly_band", cfg)
+    base = per_band.filter(F.col("weekly_band") == "0").select(F.max("_diff")).scalar()
+    return per_band.select(
+        "weekly_band",
+        F.col("_customers").cast("bigint").alias("customers"),
+        F.col("_diff").alias("cross_index_diff"),
+        F.when(F.col("weekly_band") != "0", F.col("_diff") - base).alias("effect_vs_control"),
+    )
+
+
 def monthly_index_trend(features: DataFrame, population: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Group index per arm in every well-formed snapshot month of the population."""
     arms = population.filter(F.col("customer_id").isNotNull()).select("customer_id", ARM)

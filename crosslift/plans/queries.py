@@ -315,6 +315,11 @@ def effect_by_send_count_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.effect_by_send_count_band(marts["mart_cross_customer_month"], inp.sends, inp.cfg)
 
 
+def effect_by_weekly_contact_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return segments.effect_by_weekly_contact_band(marts["mart_cross_customer_month"], inp.sends, inp.cfg)
+
+
 def monthly_index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
     return segments.monthly_index_trend(inp.features, marts["mart_cross_population"], inp.cfg)

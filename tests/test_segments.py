@@ -5,6 +5,8 @@ Items held before and after: exposed 0-2, 1-3, 2-2, 3-0, 5-16; control 0-0, 1-1,
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 import golden
@@ -39,6 +41,20 @@ def test_effect_by_send_count_band(spark, month):
     assert got["2-5"].effect_vs_control == pytest.approx(1 / 3)
 
 
+def test_effect_by_weekly_contact_band(spark, month):
+    rows = golden.send_rows()
+    # A second message to customer 2 in the same week, delivered twice, and one just past its Sunday to customer 1.
+    again = rows[1] | {"message_id": "again", "send_date": dt.date(2026, 6, 29)}
+    apart = rows[0] | {"message_id": "apart", "send_date": dt.date(2026, 1, 5)}
+    sends = golden.sends(spark, [*rows, again, again, apart])
+    got = {r.weekly_band: r for r in G.effect_by_weekly_contact_band(month, sends, CFG).collect()}
+    # Band 1 holds 0-2, 2-2, 3-0, 5-16: from 10/3 to 20/3. Band 2 holds 1-3.
+    assert {b: r.customers for b, r in got.items()} == {"0": 4, "1": 4, "2": 1}
+    assert got["0"].effect_vs_control is None
+    assert got["1"].effect_vs_control == pytest.approx(10 / 3 + 1 / 3)
+    assert got["2"].effect_vs_control == pytest.approx(2 + 1 / 3)
+
+
 def test_effect_by_campaign(spark, month):
     campaigns = spark.createDataFrame([("C1",), ("C2",), ("C3",)], "campaign_id string")
     exposures = G.delivered_exposures(golden.sends(spark), campaigns, "campaign_id", CFG)
