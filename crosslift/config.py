@@ -12,8 +12,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-# Configuration tables are tiny by nature (a handful of studies, 16 rules per set); this
-
 
 @dataclass(frozen=True)
 class ItemRule:

@@ -14,11 +14,13 @@ reading. Either way, merging the same batch twice leaves the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from crosslift.functions.columns import well_formed_month
 from crosslift.session import shared_root
@@ -31,15 +33,32 @@ FIRST_BATCH = "first load"
 FEATURE_COLUMNS = [f.name for f in FEATURES_SCHEMA.fields]
 
 
+def _latest_first(df: DataFrame, keys: Sequence[str], order: str) -> WindowSpec:
+    """Per key, the greatest `order` first. Rows tied on it are told apart by their other
+    columns, in column order, smallest first and NULL last, so the same row comes first in
+    every run, task retry or replayed batch."""
+    ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c != order]
+    return Window.partitionBy(*keys).orderBy(F.col(order).desc(), *ties)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = "loaded_at") -> DataFrame:
-    """One row per key: the row with the greatest `order`.
+    """One row per key: the row with the greatest `order`, ties as in `_latest_first`."""
+    first = F.row_number().over(_latest_first(df, keys, order))
+    return df.withColumn("_rn", first).filter(F.col("_rn") == 1).drop("_rn")
 
-    Rows tied on `order` are told apart by their other columns, in column order, smallest
-    first and NULL last, so the same row wins in every run, task retry or replayed batch.
-    """
-    ties = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c != order]
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), *ties)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+def versions_on(df: DataFrame, keys: Sequence[str], dates: Sequence[dt.date], day: str) -> DataFrame:
+    """The rows `latest_per_key` would have kept on each of `dates`, from those loaded before
+    that day; the column `day` names the date. A row is current from the day after it was
+    loaded until a newer version of its key is."""
+    newer = F.lag("loaded_at").over(_latest_first(df, keys, "loaded_at"))
+    all_dates = F.array(*[F.lit(d) for d in sorted(set(dates))])
+
+    def current(d: Column) -> Column:
+        start = d.cast("timestamp_ntz")
+        return (F.col("loaded_at") < start) & (F.col("_newer").isNull() | (F.col("_newer") >= start))
+
+    return df.withColumn("_newer", newer).withColumn(day, F.explode(F.filter(all_dates, current))).drop("_newer")
 
 
 # --- snapshots ---------------------------------------------------------------------------

@@ -22,30 +22,12 @@ from pyspark.sql import functions as F
 
 from crosslift.config import StudyConfig
 from crosslift.functions.columns import delivered, in_window, is_zero_or_null, ratio, well_formed_month
+from crosslift.operators.outcomes import customer_outcomes, index_change
+from crosslift.operators.population import exposed_customers
 from crosslift.operators.reports import ARM, month_stats
 from crosslift.operators.scoring import score_rows
 
 
-def _diff_per_group(month: DataFrame, key: str, cfg: StudyConfig) -> DataFrame:
-    """Per `key`: distinct customers and the post-minus-pre group index."""
-    stats = month_stats(month, [key, "base_month"])
-    idx = F.col("group_cross_index")
-    per_month = stats.groupBy(key).agg(
-        F.max(F.when(F.col("base_month") == cfg.pre_month, idx)).alias("_i0"),
-        F.max(F.when(F.col("base_month") == cfg.post_month, idx)).alias("_i1"),
-    )
-    customers = month.filter(F.col("customer_id").isNotNull()).select(key, "customer_id").distinct()
-    counts = customers.groupBy(key).agg(F.count(F.lit(1)).alias("_customers"))
-    return per_month.join(counts, key, "left").select(
-        key, F.coalesce(F.col("_customers"), F.lit(0)).alias("_customers"), (F.col("_i1") - F.col("_i0")).alias("_diff")
-    )
-
-
-def _control_diff(month: DataFrame, cfg: StudyConfig) -> DataFrame:
-    control = month.filter(F.col(ARM) == 0).withColumn("_all", F.lit(0))
-    return _diff_per_group(control, "_all", cfg).select(F.col("_diff").alias("control_cross_index_diff"))
-
-
 def delivered_exposures(sends: DataFrame, campaigns: DataFrame, group_col: str, cfg: StudyConfig) -> DataFrame:
     """Distinct (customer_id, group value) of delivered in-window sends of known campaigns."""
     hits = sends.filter(delivered("send_status", cfg) & in_window("send_date", cfg) & F.col("customer_id").isNotNull())
@@ -55,19 +37,41 @@ def delivered_exposures(sends: DataFrame, campaigns: DataFrame, group_col: str,
 
 
 def effect_by_exposure_group(month: DataFrame, exposures: DataFrame, group_col: str, cfg: StudyConfig) -> DataFrame:
-    """For each group: its exposed population customers against the whole control arm."""
-    exposed_rows = month.join(exposures, "customer_id", "inner")
-    per_group = _diff_per_group(exposed_rows, group_col, cfg)
-    control = _control_diff(month, cfg)
-    # the control difference is a single value; attach it as a scalar subquery
-    control_diff = control.select(F.max("control_cross_index_diff")).scalar()
-    return per_group.select(
-        group_col,
-        F.col("_customers").cast("bigint").alias("exposed_customers"),
-        F.col("_diff").alias("exposed_cross_index_diff"),
-        control_diff.alias("control_cross_index_diff"),
-        (F.col("_diff") - control_diff).alias("estimated_sms_effect"),
-    ).filter(F.col("exposed_customers") >= 1)
+    """For each group: its exposed population customers against the whole control arm.
+
+    `exposures` come from the sends that set the arms, so control customers have none and
+    form the one group without a name.
+    """
+    groups = (
+        customer_outcomes(month, cfg)
+        .join(exposures, "customer_id", "left")
+        .groupBy(group_col, ARM)
+        .agg(F.count(F.lit(1)).alias("exposed_customers"), index_change().alias("exposed_cross_index_diff"))
+    )
+    control = F.max(F.when(F.col(ARM) == 0, F.col("exposed_cross_index_diff"))).over(Window.partitionBy())
+    return (
+        groups.withColumn("control_cross_index_diff", control)
+        .filter(F.col(group_col).isNotNull())
+        .select(
+            group_col,
+            "exposed_customers",
+            "exposed_cross_index_diff",
+            "control_cross_index_diff",
+            (F.col("exposed_cross_index_diff") - F.col("control_cross_index_diff")).alias("estimated_sms_effect"),
+        )
+    )
+
+
+def _effect_by_band(month: DataFrame, per_customer: DataFrame, band: F.Column, name: str, cfg: StudyConfig) -> DataFrame:
+    """The index change per band of a customer's messages, and its gap to band '0'."""
+    bands = (
+        customer_outcomes(month, cfg)
+        .join(per_customer, "customer_id", "left")
+        .groupBy(band.alias(name))
+        .agg(F.count(F.lit(1)).alias("customers"), index_change().alias("cross_index_diff"))
+    )
+    none = F.max(F.when(F.col(name) == "0", F.col("cross_index_diff"))).over(Window.partitionBy())
+    return bands.withColumn("effect_vs_control", F.when(F.col(name) != "0", F.col("cross_index_diff") - none))
 
 
 DOSE_BANDS = ("0", "1", "2-5", "6-20", "21+")
@@ -95,19 +99,7 @@ def dose_band(dose: str = "dose") -> F.Column:
 
 def effect_by_send_count_band(month: DataFrame, sends: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Dose response: group index change per band of delivered messages, against band '0'."""
-    customers = month.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    bands = customers.join(send_dose(sends, cfg), "customer_id", "left").select(
-        "customer_id", dose_band().alias("send_band")
-    )
-    rows = month.join(bands, "customer_id", "inner")
-    per_band = _diff_per_group(rows, "send_band", cfg)
-    base = per_band.filter(F.col("send_band") == DOSE_BANDS[0]).select(F.max("_diff")).scalar()
-    return per_band.select(
-        "send_band",
-        F.col("_customers").cast("bigint").alias("customers"),
-        F.col("_diff").alias("cross_index_diff"),
-        F.when(F.col("send_band") != DOSE_BANDS[0], F.col("_diff") - base).alias("effect_vs_control"),
-    )
+    return _effect_by_band(month, send_dose(sends, cfg), dose_band(), "send_band", cfg)
 
 
 def weekly_peak(sends: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -122,25 +114,21 @@ def effect_by_weekly_contact_band(month: DataFrame, sends: DataFrame, cfg: Study
     where more messages a week stop helping."""
     peak = F.coalesce(F.col("peak"), F.lit(0))
     band = F.when(peak >= 5, F.lit("5+")).otherwise(peak.cast("string"))
-    rows = month.join(weekly_peak(sends, cfg), "customer_id", "left").withColumn("weekly_band", band)
-    per_band = _diff_per_group(rows, "weekly_band", cfg)
-    base = per_band.filter(F.col("weekly_band") == "0").select(F.max("_diff")).scalar()
-    return per_band.select(
-        "weekly_band",
-        F.col("_customers").cast("bigint").alias("customers"),
-        F.col("_diff").alias("cross_index_diff"),
-        F.when(F.col("weekly_band") != "0", F.col("_diff") - base).alias("effect_vs_control"),
-    )
+    return _effect_by_band(month, weekly_peak(sends, cfg), band, "weekly_band", cfg)
 
 
-def monthly_index_trend(features: DataFrame, population: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Group index per arm in every well-formed snapshot month of the population."""
+def scored_months(features: DataFrame, population: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Every valid, well-formed snapshot month of the population, scored, with its arm."""
     arms = population.filter(F.col("customer_id").isNotNull()).select("customer_id", ARM)
     rows = features.filter(
         well_formed_month("base_month") & is_zero_or_null("is_test_customer") & is_zero_or_null("is_closed_customer")
     )
-    scored = score_rows(rows, cfg.items, ["customer_id", "base_month"]).join(arms, "customer_id", "inner")
-    return month_stats(scored, [ARM, "base_month"]).select(
+    return score_rows(rows, cfg.items, ["customer_id", "base_month"]).join(arms, "customer_id", "inner")
+
+
+def monthly_index_trend(features: DataFrame, population: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Group index per arm in every well-formed snapshot month of the population."""
+    return month_stats(scored_months(features, population, cfg), [ARM, "base_month"]).select(
         ARM, "base_month", "customer_count", "satisfied_customer_count", "product_total_count", "group_cross_index"
     )
 
@@ -178,7 +166,7 @@ def item_transition_counts(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Per arm and item: pre×post row pairs by (pre flag, post flag).
 
     Per customer each side keeps its row count and, per item, the rows holding it; the
-    four combinations are products of those counts.
+    four combinations are products of those counts, summed per arm before they become rows.
     """
     flags = cfg.flag_columns
     pre = _side_counts(month, cfg.pre_month, ["customer_id", ARM], [F.sum(f).alias(f"_a{i}") for i, f in enumerate(flags)])
@@ -186,22 +174,23 @@ def item_transition_counts(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     post = _side_counts(month, cfg.post_month, ["customer_id"], [F.sum(f).alias(f"_b{i}") for i, f in enumerate(flags)])
     post = post.withColumnRenamed("_rows", "_rb")
     joined = pre.join(post, "customer_id", "inner")
-    combos = []
+    sums, cells = [], []
     for i, r in enumerate(cfg.items):
-        a1, b1 = F.col(f"_a{i}"), F.col(f"_b{i}")
-        a0, b0 = F.col("_ra") - a1, F.col("_rb") - b1
-        for pf, pv, qf, qv in ((0, a0, 0, b0), (0, a0, 1, b1), (1, a1, 0, b0), (1, a1, 1, b1)):
-            combos.append(
+        held = {1: (F.col(f"_a{i}"), F.col(f"_b{i}"))}
+        held[0] = (F.col("_ra") - held[1][0], F.col("_rb") - held[1][1])
+        for before, after in itertools.product((0, 1), repeat=2):
+            name = f"_{i}_{before}{after}"
+            sums.append(F.sum(held[before][0] * held[after][1]).cast("bigint").alias(name))
+            cells.append(
                 F.struct(
                     F.lit(r.label).alias("item_name"),
-                    F.lit(pf).alias("pre_flag"),
-                    F.lit(qf).alias("post_flag"),
-                    (pv * qv).cast("bigint").alias("_pairs"),
+                    F.lit(before).alias("pre_flag"),
+                    F.lit(after).alias("post_flag"),
+                    F.col(name).alias("pairs"),
                 )
             )
-    long = joined.select(ARM, F.explode(F.array(*combos)).alias("_c")).select(ARM, "_c.*")
-    out = long.groupBy(ARM, "item_name", "pre_flag", "post_flag").agg(F.sum("_pairs").alias("pairs"))
-    return out.filter(F.col("pairs") > 0)
+    per_arm = joined.groupBy(ARM).agg(*sums)
+    return per_arm.select(ARM, F.inline(F.array(*cells))).filter(F.col("pairs") > 0)
 
 
 def item_pair_cooccurrence(month: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -219,8 +208,8 @@ def item_pair_cooccurrence(month: DataFrame, cfg: StudyConfig) -> DataFrame:
         [F.col(r.flag_column).cast("long") * F.lit(1 << (r.item_no - 1)) for r in cfg.items],
     )
     per_customer = post.groupBy(ARM, "customer_id").agg(F.array_sort(F.collect_set(mask)).alias("_masks"))
-    arm_customers = per_customer.groupBy(ARM).agg(F.count(F.lit(1)).alias("_customers"))
     patterns = per_customer.groupBy(ARM, "_masks").agg(F.count(F.lit(1)).alias("_n"))
+    patterns = patterns.withColumn("_customers", F.sum("_n").over(Window.partitionBy(ARM)))
     pairs = F.array(
         *[
             F.struct(
@@ -231,12 +220,10 @@ def item_pair_cooccurrence(month: DataFrame, cfg: StudyConfig) -> DataFrame:
             for a, b in itertools.combinations(cfg.items, 2)
         ]
     )
-    expanded = patterns.select(ARM, "_masks", "_n", F.explode(pairs).alias("_p")).select(ARM, "_masks", "_n", "_p.*")
+    expanded = patterns.select(ARM, "_masks", "_n", "_customers", F.inline(pairs))
     held = F.exists("_masks", lambda m: m.bitwiseAND(F.col("_both")) == F.col("_both"))
-    counts = expanded.filter(held).groupBy(ARM, "item_a", "item_b").agg(F.sum("_n").cast("bigint").alias("customers"))
-    return counts.join(arm_customers, ARM).select(
-        ARM, "item_a", "item_b", "customers", ratio("customers", "_customers").alias("share")
-    )
+    counts = expanded.filter(held).groupBy(ARM, "item_a", "item_b", "_customers").agg(F.sum("_n").cast("bigint").alias("customers"))
+    return counts.select(ARM, "item_a", "item_b", "customers", ratio("customers", "_customers").alias("share"))
 
 
 def item_count_distribution(month: DataFrame) -> DataFrame:
@@ -245,30 +232,39 @@ def item_count_distribution(month: DataFrame) -> DataFrame:
     return counts.select(ARM, "base_month", "satisfied_item_count", "rows", ratio(F.col("rows"), total).alias("share"))
 
 
-def study_population_funnel(
-    features: DataFrame, population: DataFrame, month: DataFrame, compare: DataFrame, cfg: StudyConfig
-) -> DataFrame:
-    """Rows and customers surviving each step from raw snapshots to the compare mart."""
-    in_months = F.col("base_month").isin(cfg.pre_month, cfg.post_month)
-    valid = in_months & is_zero_or_null("is_test_customer") & is_zero_or_null("is_closed_customer")
-    raw = features.agg(
-        F.count(F.lit(1)).alias("s1"), F.count_if(in_months).alias("s2"), F.count_if(valid).alias("s3")
+def study_population_funnel(features: DataFrame, sends: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Rows and customers surviving each step from raw snapshots to the compared population.
+
+    One pass over the snapshots: per customer, its valid rows before (a) and after (b) tell
+    whether it is in the population, its month rows (a + b) and its compared rows (a * b).
+    Rows without a customer id count as one customer of the population but join with nothing.
+    """
+    month = F.col("base_month")
+    valid = is_zero_or_null("is_test_customer") & is_zero_or_null("is_closed_customer")
+    per_customer = features.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(month.isin(cfg.pre_month, cfg.post_month)).alias("_in_months"),
+        F.count_if(valid & (month == cfg.pre_month)).alias("_a"),
+        F.count_if(valid & (month == cfg.post_month)).alias("_b"),
     )
-    pop = population.agg(
-        F.count(F.lit(1)).alias("s4"), F.count_if(F.col(ARM) == 1).alias("s5"), F.count_if(F.col(ARM) == 0).alias("s6")
+    a, b, exposed = F.col("_a"), F.col("_b"), F.col(ARM).isNotNull()
+    panel = (a > 0) & (b > 0)
+    known = panel & F.col("customer_id").isNotNull()
+    stages = {
+        "feature_rows": F.sum("_rows"),
+        "pre_post_rows": F.sum("_in_months"),
+        "valid_rows": F.sum(a + b),
+        "population": F.count_if(panel),
+        "exposed": F.count_if(panel & exposed),
+        "control": F.count_if(panel & ~exposed),
+        "month_rows": F.sum(F.when(known, a + b)),
+        "compare_rows": F.sum(F.when(known, a * b)),
+    }
+    counts = per_customer.join(exposed_customers(sends, cfg), "customer_id", "left").agg(
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in stages.items()]
     )
-    stages = [
-        (raw, "s1", 1, "feature_rows"),
-        (raw, "s2", 2, "pre_post_rows"),
-        (raw, "s3", 3, "valid_rows"),
-        (pop, "s4", 4, "population"),
-        (pop, "s5", 5, "exposed"),
-        (pop, "s6", 6, "control"),
-        (month.agg(F.count(F.lit(1)).alias("s7")), "s7", 7, "month_rows"),
-        (compare.agg(F.count(F.lit(1)).alias("s8")), "s8", 8, "compare_rows"),
-    ]
-    parts = [
-        df.select(F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"), F.col(c).cast("bigint").alias("count"))
-        for df, c, no, name in stages
+    rows = [
+        F.struct(F.lit(i).alias("stage_no"), F.lit(name).alias("stage"), F.col(name).alias("count"))
+        for i, name in enumerate(stages, 1)
     ]
-    return functools.reduce(DataFrame.unionByName, parts)
+    return counts.select(F.inline(F.array(*rows)))

@@ -44,7 +44,7 @@ RANK_BUCKET_ROWS = 1_000_000
 BROADCAST_PROFILES = 200_000
 
 
-def _clean_text(c: str) -> Column:
+def clean_text(c: str) -> Column:
     v = F.upper(F.trim(F.col(c)))
     return F.when(v.isNull() | (v == ""), F.lit(UNKNOWN)).otherwise(v)
 
@@ -64,10 +64,10 @@ def customer_profiles(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
     return compare.filter(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.col(ARM).cast("int").alias(ARM),
-        _clean_text("customer_grade").alias("grade_key"),
-        _clean_text("age_band").alias("age_key"),
+        clean_text("customer_grade").alias("grade_key"),
+        clean_text("age_band").alias("age_key"),
         tenure_band("tenure_months", cfg.labels).alias("tenure_key"),
-        _clean_text("channel_active_yn").alias("channel_key"),
+        clean_text("channel_active_yn").alias("channel_key"),
         F.col(f"satisfied_item_count_{pre}").cast("double").alias("pre_items"),
         F.col(f"satisfied_item_count_{post}").cast("double").alias("post_items"),
     )

@@ -8,12 +8,13 @@ folder under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosslift.config import load_rules, load_studies, rule_sets
-from crosslift.operators import approx, inference, ingest, profiles, segments, strata, studies, targeting
+from crosslift.operators import approx, gains, holdouts, inference, ingest, profiles, robustness, segments, strata, studies, targeting
 from crosslift.operators.compare import customer_compare as _customer_compare
 from crosslift.operators.population import exposed_customers as _exposed_customers
 from crosslift.operators.population import population
@@ -22,7 +23,7 @@ from crosslift.operators.reports import customer_movement as _customer_movement
 from crosslift.operators.reports import group_summary as _group_summary
 from crosslift.operators.reports import item_contribution as _item_contribution
 from crosslift.operators.reports import sms_effect as _sms_effect
-from crosslift.operators.scoring import customer_month
+from crosslift.operators.item_uplift import item_uplift_scores as _item_uplift_scores
 from crosslift.operators.rule_sets import effect_by_rule_set as _effect_by_rule_set
 from crosslift.plans import study
 from crosslift.session import run_folder
@@ -30,7 +31,9 @@ from crosslift.sources.readers import (
     InputTables,
     read_campaigns,
     read_features,
+    read_holdouts,
     read_item_rules,
+    read_promoted_items,
     read_sends,
     read_study_params,
 )
@@ -104,7 +107,11 @@ effect_rollup_grade_age = _strata_query(strata.effect_rollup_grade_age)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts, inp = _marts(spark, data_dir)
+    """The twelve checks over marts written first, so that each check reads a stored table."""
+    inp = _inputs(spark, data_dir)
+    target = run_folder(spark, "quality")
+    study.build_analysis_marts(spark, inp.features, inp.sends, inp.cfg, target)
+    marts = study.read_marts(spark, target)
     month = marts["mart_cross_customer_month"]
     summary = _group_summary(month, inp.cfg)
     return _quality_report(marts["mart_cross_population"], month, marts["mart_cross_customer_compare"], summary, inp.cfg)
@@ -128,6 +135,15 @@ def campaign_cross_study(spark: SparkSession, data_dir: str, study_id: str = "ba
     return study.run_study(spark, inp, run_folder(spark, f"study-{study_id}"))
 
 
+def publish_study_tables(
+    spark: SparkSession, data_dir: str, *, reports_as_views: bool = False, replace: bool = True
+) -> DataFrame:
+    """Run the base study and name its marts and reports in the catalog."""
+    target = run_folder(spark, "published-study")
+    inp = _inputs(spark, data_dir)
+    return study.publish_study(spark, inp, target, reports_as_views=reports_as_views, replace=replace)
+
+
 def effect_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every study of study_params, each with its own months, window and status, planned
     together so each input is scanned once."""
@@ -299,8 +315,7 @@ def _group_effect(group_col: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         marts, inp = _marts(spark, data_dir)
         exposures = segments.delivered_exposures(inp.sends, _campaigns(spark, data_dir), group_col, inp.cfg)
-        out = segments.effect_by_exposure_group(marts["mart_cross_customer_month"], exposures, group_col, inp.cfg)
-        return out
+        return segments.effect_by_exposure_group(marts["mart_cross_customer_month"], exposures, group_col, inp.cfg)
 
     return run
 
@@ -351,14 +366,79 @@ def item_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return segments.study_population_funnel(inp.features, inp.sends, inp.cfg)
+
+
+# --- robustness --------------------------------------------------------------------------
+
+
+def effect_by_window_shift(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
-    return segments.study_population_funnel(
-        inp.features,
-        marts["mart_cross_population"],
-        marts["mart_cross_customer_month"],
-        marts["mart_cross_customer_compare"],
-        inp.cfg,
-    )
+    return robustness.effect_by_window_shift(marts["mart_cross_customer_month"], inp.sends, inp.cfg, weeks)
+
+
+REPORT_DATES = (dt.date(2026, 7, 10), dt.date(2026, 8, 1), dt.date(2026, 9, 1), dt.date(2026, 10, 1))
+
+
+def effect_as_reported_on(spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = REPORT_DATES) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return robustness.effect_as_reported_on(inp.features, inp.sends, inp.cfg, dates)
+
+
+def attrition_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return robustness.attrition_by_arm(inp.features, inp.sends, inp.cfg)
+
+
+# --- what lies behind the effect ---------------------------------------------------------
+
+
+def _scored_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, study.StudyInputs]:
+    inp = _inputs(spark, data_dir)
+    return segments.scored_months(inp.features, population(inp.features, inp.sends, inp.cfg), inp.cfg), inp
+
+
+def index_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return gains.index_change_decomposition(marts["mart_cross_customer_compare"], inp.cfg)
+
+
+def gain_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, inp = _scored_months(spark, data_dir)
+    return gains.gain_persistence(scored, inp.cfg)
+
+
+def effect_by_months_since_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, inp = _scored_months(spark, data_dir)
+    return gains.effect_by_months_since_message(scored, inp.sends, inp.cfg)
+
+
+def promoted_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    promoted = read_promoted_items(spark, _raw(spark, data_dir).promoted_items)
+    return gains.promoted_item_effect(marts["mart_cross_customer_month"], inp.sends, promoted, inp.cfg)
+
+
+def measure_value_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return gains.measure_value_effect(inp.features, inp.sends, inp.cfg)
+
+
+# --- hold-outs ---------------------------------------------------------------------------
+
+
+def assign_campaign_holdout(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return holdouts.assign_campaign_holdout(ingest.clean_feature_snapshots(inp.features), inp.cfg, share, seed)
+
+
+def holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    campaigns = _campaigns(spark, data_dir)
+    exposures = segments.delivered_exposures(inp.sends, campaigns, "campaign_id", inp.cfg)
+    held = read_holdouts(spark, _raw(spark, data_dir).holdouts)
+    return holdouts.holdout_effect(marts["mart_cross_customer_month"], exposures, held, campaigns, inp.cfg)
 
 
 # --- approximate -------------------------------------------------------------------------
@@ -408,3 +488,8 @@ def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
     return targeting.matched_control_effect(marts["mart_cross_customer_compare"], inp.cfg)
+
+
+def item_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts, inp = _marts(spark, data_dir)
+    return _item_uplift_scores(marts["mart_cross_customer_month"], inp.cfg)

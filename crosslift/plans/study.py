@@ -8,9 +8,12 @@ only recomputes from the last stored table, and reports never rescan the raw inp
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosslift.config import StudyConfig, load_rules, load_study
 from crosslift.operators.compare import customer_compare
@@ -21,6 +24,8 @@ from crosslift.operators.scoring import customer_month
 from crosslift.operators.strata import STRATA_REPORTS
 from crosslift.sources.readers import (
     InputTables,
+    conform_features,
+    conform_sends,
     read_features,
     read_item_rules,
     read_sends,
@@ -37,7 +42,8 @@ from crosslift.sources.sinks import (
     write_tables_together,
 )
 
-MART_NAMES = ("mart_cross_population", "mart_cross_customer_month", "mart_cross_customer_compare")
+MONTH_MART = "mart_cross_customer_month"
+MART_NAMES = ("mart_cross_population", MONTH_MART, "mart_cross_customer_compare")
 REPORT_NAMES = (
     "report_cross_group_summary",
     "report_cross_sms_effect",
@@ -46,6 +52,7 @@ REPORT_NAMES = (
     *[f"report_cross_adjusted_by_{k}" for k in STRATA_REPORTS],
 )
 QUALITY_NAME = "quality_report"
+ColumnMap = Mapping[str, str | Column]
 ALL_NAMES = (*MART_NAMES, *REPORT_NAMES, QUALITY_NAME)
 
 
@@ -209,6 +216,59 @@ def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace:
     return read_table(spark, _path(target, "report_cross_sms_effect"))
 
 
+def mapped_study_marts(
+    features: DataFrame, sends: DataFrame, feature_columns: ColumnMap, send_columns: ColumnMap, cfg: StudyConfig
+) -> dict[str, DataFrame]:
+    """The study's marts from tables with names and types of their own. The two maps give, for
+    each declared input column, the source's column or an expression over it; ids and amounts
+    keep the source's type."""
+    return study_marts(conform_features(features, feature_columns), conform_sends(sends, send_columns), cfg)
+
+
+def _names_in_use(spark: SparkSession, names: Sequence[str], database: str) -> dict[str, str]:
+    """Which of `names` the database has, with each one's type (EXTERNAL, MANAGED or VIEW)."""
+    return {t.name: t.tableType for t in spark.catalog.listTables(database) if t.name in names and not t.isTemporary}
+
+
+def publish_study(
+    spark: SparkSession,
+    inputs: StudyInputs,
+    target: str,
+    *,
+    database: str | None = None,
+    reports_as_views: bool = False,
+    replace: bool = True,
+) -> DataFrame:
+    """Run a study into the new folder `target` and name its marts and reports in the catalog,
+    where later sessions and other users find them. Returns each name with its row count.
+
+    The tables are external, so a rerun only points the names to its own files and leaves the
+    earlier ones alone. A name that a managed table holds is never taken over, since that would
+    delete the table's files. With `replace=False` any taken name stops the run before it starts.
+    """
+    database = database or spark.catalog.currentDatabase()
+    names = [*MART_NAMES, *REPORT_NAMES]
+    in_use = _names_in_use(spark, names, database)
+    refused = sorted(n for n, kind in in_use.items() if not replace or kind == "MANAGED")
+    if refused:
+        raise TableExistsError(f"{database} already has {refused}")
+    build_analysis_marts(spark, inputs.features, inputs.sends, inputs.cfg, target)
+    produce_cross_reports(spark, target, inputs.cfg)
+    for name, kind in in_use.items():
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS `{database}`.`{name}`")
+    counts = []
+    for name in names:
+        full, path = f"`{database}`.`{name}`", _path(target, name)
+        if reports_as_views and name in REPORT_NAMES:
+            spark.sql(f"CREATE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+        else:
+            spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+            if name == MONTH_MART:
+                spark.sql(f"MSCK REPAIR TABLE {full}")
+        counts.append(spark.table(full).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def effect_row(features: DataFrame, sends: DataFrame, cfg: StudyConfig, assume_unique: bool = False) -> DataFrame:
     """The effect row of one study, as a plan; `assume_unique` when the features hold one
     row per customer and month (as a table loaded through `ingest` does)."""

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from crosslift.sources.schemas import (
     CAMPAIGNS_SCHEMA,
     FEATURES_SCHEMA,
+    HOLDOUTS_SCHEMA,
     ITEM_RULES_SCHEMA,
+    PROMOTED_ITEMS_SCHEMA,
     SENDS_SCHEMA,
     STUDY_PARAMS_SCHEMA,
 )
@@ -26,13 +28,15 @@ from crosslift.sources.schemas import (
 
 @dataclass(frozen=True)
 class InputTables:
-    """Locations of the five inputs."""
+    """Locations of the study's five inputs and of two about its campaigns."""
 
     features: str
     sends: str
     campaigns: str
     item_rules: str
     study_params: str
+    holdouts: str
+    promoted_items: str
 
     @classmethod
     def in_directory(cls, data_dir: str) -> "InputTables":
@@ -45,6 +49,8 @@ class InputTables:
             campaigns=p("campaigns"),
             item_rules=p("item_rules"),
             study_params=p("study_params"),
+            holdouts=p("campaign_holdouts"),
+            promoted_items=p("campaign_products"),
         )
 
 
@@ -72,6 +78,14 @@ def read_study_params(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, STUDY_PARAMS_SCHEMA)
 
 
+def read_holdouts(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, HOLDOUTS_SCHEMA)
+
+
+def read_promoted_items(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, PROMOTED_ITEMS_SCHEMA)
+
+
 def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Column] | None) -> DataFrame:
     """Project `df` onto `schema`: each declared column is the mapped source column or
     expression (default: the column of the same name). Ids and amounts keep their type; other

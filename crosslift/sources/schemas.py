@@ -113,3 +113,16 @@ STUDY_PARAMS_SCHEMA = T.StructType(
         T.StructField("success_status", T.StringType()),
     ]
 )
+
+HOLDOUTS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("planned_send_date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
+PROMOTED_ITEMS_SCHEMA = T.StructType(
+    [T.StructField("campaign_id", T.StringType()), T.StructField("flag_column", T.StringType())]
+)

@@ -44,7 +44,7 @@ def send_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, handle, available_now: bool, output_mode: str = "append") -> StreamingQuery:
+def start_batches(stream: DataFrame, name: str, checkpoint: str, handle, available_now: bool, output_mode: str = "append") -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -63,7 +63,7 @@ def _start(stream: DataFrame, name: str, checkpoint: str, handle, available_now:
     return writer.start()
 
 
-def _write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
 
@@ -80,7 +80,7 @@ def start_send_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_send_log(spark, messages_path, batch, quarantine_path, str(batch_id))
 
-    return _start(stream, "send_ingest", checkpoint, merge, available_now)
+    return start_batches(stream, "send_ingest", checkpoint, merge, available_now)
 
 
 def streamed_messages(spark: SparkSession, messages_path: str) -> DataFrame:
@@ -104,11 +104,11 @@ def start_exposure_tracker(
     stream: DataFrame, cfg: StudyConfig, state_path: str, checkpoint: str, *, available_now: bool = False
 ) -> StreamingQuery:
     updates = exposure_updates(stream, cfg)
-    return _start(
+    return start_batches(
         updates,
         "exposure_tracker",
         checkpoint,
-        lambda batch, batch_id: _write_batch(batch, state_path, batch_id),
+        lambda batch, batch_id: write_batch(batch, state_path, batch_id),
         available_now,
         output_mode="update",
     )
@@ -145,11 +145,11 @@ def daily_partials(batch: DataFrame, success_status: str = "SENT", failed_status
 
 
 def start_daily_send_counts(stream: DataFrame, partials_path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
-    return _start(
+    return start_batches(
         stream,
         "daily_send_counts",
         checkpoint,
-        lambda batch, batch_id: _write_batch(daily_partials(batch), partials_path, batch_id),
+        lambda batch, batch_id: write_batch(daily_partials(batch), partials_path, batch_id),
         available_now,
     )
 
