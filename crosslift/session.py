@@ -33,17 +33,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_root(spark: SparkSession, default: str | None = None) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is the session's `spark.checkpoint.dir`; `default` is used only where that is
-    unset, as in tests, and then becomes the session's setting too.
+    It is the session's `spark.checkpoint.dir`, or the checkpoint folder its context was given;
+    `default` is used only where neither is set, as in tests, and then becomes that folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or default
     if not root:
-        if default is None:
-            raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
-        spark.conf.set("spark.checkpoint.dir", default)
-        root = default
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -11,6 +11,8 @@ import sys
 import pytest
 from pyspark.sql import SparkSession
 
+from crosslift.session import shared_root
+
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -27,8 +29,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     # Written tables go to the session's shared folder; tests name one only where unset.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    shared_root(session, str(tmp_path_factory.mktemp("shared")))
     yield session
 
 

@@ -72,6 +72,24 @@ def test_stopped_study_is_resumed(spark, tmp_path, monkeypatch, stage):
         assert study.run_study(spark, inputs, target, replace=True).collect() == effect
 
 
+def test_published_study_is_found_by_name(spark, tmp_path):
+    inputs = study.StudyInputs(golden.features(spark), golden.sends(spark), CFG)
+    spark.sql("CREATE DATABASE published")
+    names = {*study.MART_NAMES, *study.REPORT_NAMES}
+    for i, as_views in enumerate((False, True, False)):  # each run replaces the one before
+        target = str(tmp_path / f"run{i}")
+        counts = study.publish_study(spark, inputs, target, database="published", reports_as_views=as_views)
+        got = {r.table_name: r.row_count for r in counts.collect()}
+        assert set(got) == names and got["mart_cross_population"] == 9 and got["report_cross_sms_effect"] == 1
+        later = spark.newSession()
+        assert later.table("published.mart_cross_customer_month").count() == 18 == got["mart_cross_customer_month"]
+        kinds = {t.name: t.tableType for t in later.catalog.listTables("published")}
+        assert set(kinds) == names and (kinds["report_cross_sms_effect"] == "VIEW") == as_views
+    with pytest.raises(TableExistsError):
+        study.publish_study(spark, inputs, str(tmp_path / "refused"), database="published", replace=False)
+    assert not (tmp_path / "refused").exists()
+
+
 def test_month_with_a_line_break_is_malformed(spark):
     rows = spark.createDataFrame([("2025-12",), ("2025-12\n",), ("2025-13",), (None,)], "base_month string")
     assert [r[0] for r in rows.select(well_formed_month()).collect()] == [True, False, False, False]

@@ -10,6 +10,8 @@ import pytest
 import golden
 from crosslift.config import StudyConfig
 from crosslift.operators.ingest import clean_send_log
+from crosslift.sources.schemas import HOLDOUTS_SCHEMA
+from crosslift.streaming import holdouts as H
 from crosslift.streaming import sends as S
 
 CFG = StudyConfig()
@@ -118,3 +120,19 @@ def test_daily_send_counts(spark, run_dir):
         (dt.date(2026, 3, 3), None): (1, 1, 0, 1),
         (dt.date(2026, 1, 1), "C2"): (1, 1, 0, 1),
     }
+
+
+def test_breaches_across_restarts(spark, run_dir):
+    """A hold-out counts whether it arrives before or after the message, repeats included."""
+    listed = [[(4, "C2"), (2, "C2")], [(2, "C1"), (2, "C1"), (None, "C2")], [(1, "C1"), (3, None)]]
+    for sends, held in zip(LANDINGS, listed):
+        golden.sends(spark, sends).coalesce(1).write.mode("append").parquet(f"{run_dir}/sends")
+        rows = [(c, campaign, dt.date(2026, 3, 1), T0) for c, campaign in held]
+        spark.createDataFrame(rows, HOLDOUTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/held")
+        H.start_breach_watch(
+            S.send_log_stream(spark, f"{run_dir}/sends"), H.holdout_stream(spark, f"{run_dir}/held"),
+            f"{run_dir}/breaches", f"{run_dir}/checkpoint", available_now=True,
+        ).awaitTermination()
+    got = {tuple(r) for r in H.holdout_breaches(spark, f"{run_dir}/breaches").collect()}
+    first = dt.date(2026, 3, 1)
+    assert got == {(2, "C1", 1, first, first), (1, "C1", 1, first, first), (4, "C2", 2, dt.date(2026, 1, 1), dt.date(2026, 3, 2))}
