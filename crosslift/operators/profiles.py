@@ -178,13 +178,17 @@ def orphan_campaign_sends(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def sends_outside_campaign_dates(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per campaign: dated sends, those outside its planned run, and inconsistent dates."""
+    """Per campaign: dated sends, those outside its planned run, and inconsistent dates.
+
+    Sends are counted per campaign and day first, so an always-on campaign joins as a few rows.
+    """
     plan = campaigns.select("campaign_id", "start_date", "end_date")
-    dated = sends.filter(F.col("send_date").isNotNull()).select("campaign_id", "send_date").join(plan, "campaign_id")
+    days = sends.filter(F.col("send_date").isNotNull()).groupBy("campaign_id", "send_date").agg(F.count(F.lit(1)).alias("_n"))
+    dated = days.join(plan, "campaign_id")
     outside = (F.col("send_date") < F.col("start_date")) | (
         F.col("end_date").isNotNull() & (F.col("send_date") > F.col("end_date"))
     )
-    counts = dated.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_sends"), F.count_if(outside).alias("_outside"))
+    counts = dated.groupBy("campaign_id").agg(F.sum("_n").alias("_sends"), F.sum(F.when(outside, F.col("_n"))).alias("_outside"))
     return plan.join(counts, "campaign_id", "left").select(
         "campaign_id",
         F.coalesce(F.col("_sends"), F.lit(0)).cast("bigint").alias("sends"),

@@ -98,14 +98,19 @@ def weighted_effect(rows: DataFrame, weight: Column) -> Column:
 
 
 def exposure_propensity(profiles: DataFrame, reg_param: float = 0.01) -> tuple[DataFrame, float]:
-    """Profiles with a learned `propensity` of exposure, and the model's training AUC."""
-    data = profiles.withColumn("label", F.col(ARM).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    model = Pipeline(stages=[*_feature_pipeline(["pre_items"]), lr]).fit(data)
-    scored = model.transform(data)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
+    """Profiles with a learned `propensity` of exposure, and the model's training AUC.
+
+    Customers alike in profile and arm are counted first and the model is fitted on those
+    counts, so its many passes read a small table; the coefficients are the same.
+    """
+    keys = [*PROFILE, "pre_items", ARM]
+    counted = profiles.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    data = counted.withColumn("label", F.col(ARM).cast("double")).checkpoint()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_n", regParam=reg_param, maxIter=100)
+    scored = Pipeline(stages=[*_feature_pipeline(["pre_items"]), lr]).fit(data).transform(data)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", weightCol="_n").evaluate(scored)
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(CLIP)), F.lit(1 - CLIP))
-    return scored.select(*profiles.columns, p.alias("propensity")), auc
+    return profiles.join(scored.select(*keys, p.alias("propensity")), keys).select(*profiles.columns, "propensity"), auc
 
 
 def propensity_weighted_effect(compare: DataFrame, cfg: StudyConfig) -> DataFrame:
