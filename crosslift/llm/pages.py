@@ -43,25 +43,34 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSED_BY = {"p": frozenset("p div section article main ul ol dl table form h1 h2 h3 h4 h5 h6 blockquote pre figure nav aside header footer hr".split())}
 CLOSED_BY |= {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"])}
 CLOSED_BY |= {"head": frozenset(["body"]), "option": frozenset(["option"])}
-# Elements that never hold article text, and parts of class, id and role names that say the same of others.
+# Elements that are not the article, and class, id and role names that say the same of others. Such a name may also hold
+# words of BOX_NAMES, as in ad-box; any other word, as in has-sidebar, makes it a name for something else.
 OFF_TAGS = frozenset("head nav header footer aside form menu dialog button".split())
 OFF_NAMES = frozenset(
     """ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
     login masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion recommended related replies
     reply share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar""".split()
 )
+BOX_NAMES = frozenset(
+    """area bar block body bottom box btn button buttons container fb form global google group holder icons inner item items js left link links list
+    message page panel post posts primary right secondary section site text title top unit widget wrap wrapper x""".split()
+)
 MAIN_NAMES = frozenset("main content article story post entry".split())
 LEAST_PAGES = 3
 
 
 def _role(tag: str, rest: str) -> str:
     """off for parts that are not the article, main for names that promise it, else nothing."""
+    if tag in ("html", "body"):
+        return ""
     if tag in OFF_TAGS:
         return "off"
-    names = {n for m in NAMED.findall(rest) for n in NAME_PART.findall("".join(m).lower())} if "=" in rest else set()
-    if names & OFF_NAMES or "header" in names and tag in ("div", "section"):
+    names = [n for m in NAMED.findall(rest) for n in "".join(m).lower().split()] if "=" in rest else []
+    words = [set(NAME_PART.findall(n)) for n in names]
+    off = OFF_NAMES | {"header"} if tag in ("div", "section") else OFF_NAMES
+    if any(w & off and w <= off | BOX_NAMES for w in words):
         return "off"
-    return "main" if tag in ("article", "main") or names & MAIN_NAMES and tag not in ("body", "html") else ""
+    return "main" if tag in ("article", "main") or any(w & MAIN_NAMES for w in words) else ""
 
 
 def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
@@ -184,18 +193,51 @@ def page_wrapper(page: str) -> Part:
     return root
 
 
-def article_slots(wrapper: Part) -> list[str]:
-    """The paths of the slots that hold article text."""
-    slots: list[tuple[tuple[str, ...], Part]] = []
+def _inside(part: Part, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], Part]]:
+    """The part and those in it with their paths; parts that are off come without what they hold."""
+    yield path, part
+    for p in part.parts:
+        if p.name.endswith(".off"):
+            yield (*path, p.name), p
+        else:
+            yield from _inside(p, (*path, p.name))
+
+
+def _open_parts(wrapper: Part) -> list[tuple[tuple[str, ...], Part]]:
+    """The parts outside all that is off.
+
+    An off part around the host's only article is a container, and so is a form with more
+    text than all around it; what they hold counts as outside.
+    """
+
+    def is_off(path: tuple[str, ...]) -> bool:
+        return bool(path) and path[-1].endswith(".off")
+
+    def has_main(part: Part) -> bool:
+        return part.name.endswith(".main") or any(map(has_main, part.parts))
+
+    def plain_chars(parts: list[tuple[tuple[str, ...], Part]]) -> int:
+        return sum(p.chars - p.link_chars for _, p in parts)
 
-    def walk(part: Part, path: tuple[str, ...]) -> None:
-        if part.chars:
-            slots.append((path, part))
-        for p in part.parts:
-            if not p.name.endswith(".off"):
-                walk(p, (*path, p.name))
+    every = list(_inside(wrapper, ()))
+    found, closed = [x for x in every if not is_off(x[0])], [x for x in every if is_off(x[0])]
+    while closed and not any(p.name.endswith(".main") for _, p in found):
+        containers = [x for x in closed if has_main(x[1])]
+        if not containers:
+            inner = {path: [y for y in _inside(p, path) if y[0] == path or not is_off(y[0])] for path, p in closed if p.name == "form.off"}
+            containers = [x for x in closed if x[0] in inner and plain_chars(inner[x[0]]) > plain_chars(found)]
+        if not containers:
+            break
+        closed = [x for x in closed if x not in containers]
+        for path, part in containers:
+            for x in _inside(part, path):
+                (closed if is_off(x[0]) and x[0] != path else found).append(x)
+    return found
 
-    walk(wrapper, ())
+
+def article_slots(wrapper: Part) -> list[str]:
+    """The paths of the slots that hold article text."""
+    slots = [(path, part) for path, part in _open_parts(wrapper) if part.chars]
     menu = [p.repeated and p.pages >= LEAST_PAGES and p.link_chars > 0.9 * p.chars for _, p in slots]
     return ["/".join(path) for (path, _), m in zip(slots, menu, strict=True) if not m]
 

@@ -78,6 +78,22 @@ def test_article_text():
     assert pages.article_text(page, slots) == "Fish & chips One two three four link end"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single-post has-sidebar"><p>{}</p><div class="sidebar">side</div>',
+        '<div class="content no-sidebar"><p>{}</p><div class="right-sidebar">side</div></div>',
+        '<div class="modal"><nav>menu</nav><article><p>{}</p></article></div><footer>end</footer>',
+        '<a href="#x">Skip</a><form id="page"><nav>menu</nav><div><p>{}</p></div></form>',
+    ],
+)
+def test_elements_around_the_article_do_not_hide_it(page):
+    text = prose(1, 30)
+    page = page.format(text)
+    slots = pages._slots(json.dumps(pages.article_slots(pages.page_wrapper(page))))
+    assert pages.article_text(page, slots).removeprefix("Skip ") == text
+
+
 def test_pages_of_a_host_share_a_wrapper(spark):
     made = [(i, "http://a.example/x", f"<nav>m{i}</nav><article><p>{prose(i, 20)}</p>{'<ul><li>a<li>b</ul>' * (i % 2)}</article>") for i in range(6)]
     rows = spark.createDataFrame([*made, (90, None, None), (91, "http://a.example/", "")], "page_id long, url string, html string")
