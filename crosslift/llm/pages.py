@@ -235,11 +235,14 @@ def _open_parts(wrapper: Part) -> list[tuple[tuple[str, ...], Part]]:
     return found
 
 
+def _is_menu(part: Part) -> bool:
+    return part.repeated and part.pages >= LEAST_PAGES and part.link_chars > 0.9 * part.chars
+
+
 def article_slots(wrapper: Part) -> list[str]:
     """The paths of the slots that hold article text."""
     slots = [(path, part) for path, part in _open_parts(wrapper) if part.chars]
-    menu = [p.repeated and p.pages >= LEAST_PAGES and p.link_chars > 0.9 * p.chars for _, p in slots]
-    return ["/".join(path) for (path, _), m in zip(slots, menu, strict=True) if not m]
+    return ["/".join(path) for path, p in slots if any(n.endswith(".main") for n in path) or not _is_menu(p)]
 
 
 @lru_cache(4096)

@@ -104,6 +104,13 @@ def test_pages_of_a_host_share_a_wrapper(spark):
     assert "(<li> #text </li>)+" in wrapper.pattern() and "</ul>)?" in wrapper.pattern()
 
 
+def test_lists_of_links_stay_in_the_article(spark):
+    links = "<ul><li><a href=a>{0} one</a><li><a href=b>{0} two</a></ul>"
+    made = [(i, "http://a.example/x", f"{links.format('menu')}<article><p>{prose(i, 20)}</p>{links.format(i)}</article>") for i in range(4)]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{prose(i, 20)} {i} one {i} two" for i in range(4)}
+
+
 def test_repeated_lines(spark):
     shared = "First line here.\nSecond line here.\nThird one. Fourth one."
     docs = [(1, "Own start.\n" + shared), (2, shared + "\nOwn end."), (3, "Third one.\nOther."), (4, None)]
