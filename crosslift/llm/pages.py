@@ -3,11 +3,13 @@
 Pages of one host share a template. Their streams of tags and texts are aligned one after the
 other with the wrapper found so far, a regular expression without alternatives: where a page
 lacks a part or has one more, that part becomes optional; where parts recur, they become a
-repeated group; and texts become slots. Partial wrappers made next to the data are aligned
-with each other in the same way, so a host of any size is spread over many tasks.
+repeated group; and texts that differ become slots, while those that all pages have are part
+of the template. Partial wrappers made next to the data are aligned with each other in the
+same way, so a host of any size is spread over many tasks.
 
 What the pages put into each slot, how much text and how much of it in links, then tells
-which slots hold the article, and every page's text is read off from those.
+which slots hold the article, and every page's text is read off from those. An article
+element is taken as a whole; elsewhere the template's texts are left out.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,9 +120,36 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         path = tuple(name for _, name in stack)
 
 
+def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
+    """Each unbroken text of a page with the elements around it, its characters and those in links; breaks are empty texts."""
+    around: tuple[str, ...] = ()
+    texts: list[str] = []
+    chars = link_chars = 0
+    for path, text, link in page_texts(page):
+        if texts and (not text or path != around):
+            yield around, "".join(texts), chars, link_chars
+            texts, chars, link_chars = [], 0, 0
+        if text:
+            size = len(text.strip())
+            around, chars, link_chars = path, chars + size, link_chars + size * link
+            texts.append(text)
+        else:
+            yield path, "", 0, 0
+    if texts:
+        yield around, "".join(texts), chars, link_chars
+
+
+def text_hash(text: str) -> int:
+    """Hash of a text whose white space counts as one space."""
+    return xxhash.xxh64_intdigest(" ".join(text.split()))
+
+
 @dataclass
 class Part:
-    """A part of a wrapper: an element, what it holds in order, and the text put into its slot."""
+    """A part of a wrapper: an element, what it holds in order, and the text put into its slot.
+
+    `fixed` has the hashes and sizes of the texts that each of the `filled` pages with text here has.
+    """
 
     name: str
     parts: list[Part] = field(default_factory=list)
@@ -128,13 +158,16 @@ class Part:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
+    filled: int = 0
+    fixed: dict[int, int] = field(default_factory=dict)
 
     def pack(self) -> list:
-        return [self.name, [p.pack() for p in self.parts], self.optional, self.repeated, self.pages, self.chars, self.link_chars]
+        counts = [self.pages, self.chars, self.link_chars, self.filled, sorted(self.fixed.items())]
+        return [self.name, [p.pack() for p in self.parts], self.optional, self.repeated, *counts]
 
     @classmethod
     def unpack(cls, row: list) -> Part:
-        return cls(row[0], [cls.unpack(r) for r in row[1]], *row[2:])
+        return cls(row[0], [cls.unpack(r) for r in row[1]], *row[2:-1], dict(row[-1]))
 
     def pattern(self) -> str:
         """The wrapper as a regular expression over tags and text slots."""
@@ -145,6 +178,11 @@ class Part:
 
 def align(known: Part, other: Part, same_page: bool = False) -> None:
     """Widens `known` until it matches `other` too."""
+    if same_page or not (known.filled and other.filled):
+        known.fixed = known.fixed | other.fixed
+    else:
+        known.fixed = {h: n for h, n in known.fixed.items() if h in other.fixed}
+    known.filled = max(known.filled, other.filled) if same_page else known.filled + other.filled
     known.chars, known.link_chars = known.chars + other.chars, known.link_chars + other.link_chars
     known.optional, known.repeated = known.optional or other.optional, known.repeated or other.repeated or same_page
     known.pages += 0 if same_page else other.pages
@@ -173,7 +211,7 @@ def page_wrapper(page: str) -> Part:
     root = Part("#page")
     open_parts: list[Part] = [root]
     names: tuple[str, ...] = ()
-    for path, text, link in page_texts(page):
+    for path, text, chars, link_chars in page_blocks(page):
         if path != names:
             same = next((i for i, (a, b) in enumerate(zip(path, names, strict=False)) if a != b), min(len(path), len(names)))
             del open_parts[same + 1 :]
@@ -187,9 +225,10 @@ def page_wrapper(page: str) -> Part:
                         again.repeated = True
                 open_parts.append(part)
             names = path
-        size = len(text.strip())
-        open_parts[-1].chars += size
-        open_parts[-1].link_chars += size * link
+        if chars:
+            part = open_parts[-1]
+            part.chars, part.link_chars, part.filled = part.chars + chars, part.link_chars + link_chars, 1
+            part.fixed[text_hash(text)] = chars
     return root
 
 
@@ -239,27 +278,35 @@ def _is_menu(part: Part) -> bool:
     return part.repeated and part.pages >= LEAST_PAGES and part.link_chars > 0.9 * part.chars
 
 
-def article_slots(wrapper: Part) -> list[str]:
-    """The paths of the slots that hold article text."""
-    slots = [(path, part) for path, part in _open_parts(wrapper) if part.chars]
-    return ["/".join(path) for path, p in slots if any(n.endswith(".main") for n in path) or not _is_menu(p)]
+def article_slots(wrapper: Part) -> dict[str, list[int]]:
+    """The paths of the slots that hold article text, each with the hashes of the template's texts there.
+
+    Pages that are mostly equal are copies of one page and tell nothing about their template,
+    unless there are enough of them.
+    """
+    slots = [(path, p) for path, p in _open_parts(wrapper) if p.chars and (any(n.endswith(".main") for n in path) or not _is_menu(p))]
+    shared = sum(p.filled * sum(p.fixed.values()) for _, p in slots if p.filled > 1)
+    differing = sum(p.chars for _, p in slots) - shared
+    told = differing > 0 if wrapper.pages >= LEAST_PAGES else differing >= shared
+    return {"/".join(path): sorted(p.fixed) if told and p.filled >= min(LEAST_PAGES, wrapper.pages) > 1 else [] for path, p in slots}
 
 
 @lru_cache(4096)
-def _slots(packed: str) -> frozenset[tuple[str, ...]]:
-    return frozenset(tuple(s.split("/")) if s else () for s in json.loads(packed))
+def _slots(packed: str) -> dict[tuple[str, ...], frozenset[int]]:
+    return {tuple(s.split("/")) if s else (): frozenset(fixed) for s, fixed in json.loads(packed).items()}
 
 
-def article_text(page: str, slots: frozenset[tuple[str, ...]]) -> str:
+def article_text(page: str, slots: dict[tuple[str, ...], frozenset[int]]) -> str:
     """The texts in the given slots: of the article element, else of the main one, else of parts named like it, else of the page."""
     best: dict[int, list[str]] = {}
-    for path, text, _ in page_texts(page):
+    for path, text, _, _ in page_blocks(page):
         if not text:
             for texts in best.values():
                 texts.append(" ")
         elif path in slots:
             rank = 0 if "article.main" in path else 1 if "main.main" in path else 2 if any(p.endswith(".main") for p in path) else 3
-            best.setdefault(rank, []).append(html.unescape(text))
+            if rank == 0 or not slots[path] or text_hash(text) not in slots[path]:
+                best.setdefault(rank, []).append(html.unescape(text))
     for rank in sorted(best):
         text = " ".join("".join(best[rank]).split())
         if text:

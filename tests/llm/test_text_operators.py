@@ -104,6 +104,15 @@ def test_pages_of_a_host_share_a_wrapper(spark):
     assert "(<li> #text </li>)+" in wrapper.pattern() and "</ul>)?" in wrapper.pattern()
 
 
+def test_texts_of_the_template_are_no_article(spark):
+    frame = "<div class=q1>All rights are ours.</div><div class=q2><p>{}</p><p>{}</p><p>Write to us.</p></div><div class=q1>Printed on paper.</div>"
+    made = [(i, "http://a.example/x", frame.format(prose(i, 20), prose(i + 50, 9))) for i in range(4)]
+    copies = [(10 + i, "http://b.example/x", frame.format(prose(1, 20), "same")) for i in range(3)]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(made + copies, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"{prose(i, 20)} {prose(i + 50, 9)}" for i in range(4))
+    assert all(prose(1, 20) in got[10 + i] for i in range(3))
+
+
 def test_lists_of_links_stay_in_the_article(spark):
     links = "<ul><li><a href=a>{0} one</a><li><a href=b>{0} two</a></ul>"
     made = [(i, "http://a.example/x", f"{links.format('menu')}<article><p>{prose(i, 20)}</p>{links.format(i)}</article>") for i in range(4)]
