@@ -3,7 +3,9 @@
 Three patterns find assignments to telling names, access keys and long hexadecimal strings.
 Beyond them, source code and configuration are read as assignments of literals to names: a
 literal is followed through the names it is copied to, and is a secret when one of those
-names is sensitive and the literal looks random enough for it.
+names is sensitive and the literal looks random enough for it. Literals are quoted, key
+blocks, or bare values as in .env, INI, properties and YAML files; a bare value that is a
+name defined in the same text is a copy.
 """
 
 from __future__ import annotations
@@ -27,8 +29,17 @@ KINDS = ("assign", "access", "hex", "literal")
 
 NAME = r"(?<![\w.$-])[A-Za-z_$][\w.$-]{0,99}"
 STATEMENT = re.compile(
-    rf"""({NAME})["'\]]{{0,2}}[ \t]{{0,20}}(?:=>|:=|=|:)[ \t]{{0,20}}(?:"((?:[^"\\\n]|\\.){{1,4000}})"|'((?:[^'\\\n]|\\.){{1,4000}})'|({NAME})(?![\w.$(-]))"""
+    rf"""(?P<line>^[ \t]*+(?:(?:export|set|env|-)[ \t]++)?)?(?P<name>{NAME})["'\]]{{0,2}}[ \t]{{0,20}}(?:=>|:=|=|:)[ \t]{{0,20}}
+    (?:(?:[|>][+-]?\s{{0,99}})?["'`]{{0,3}}(?P<block>-----BEGIN[ ][A-Z ]+-----(?:(?!-----)[\s\S])*+-----END[ ][A-Z ]+-----)
+      | "(?P<double>(?:[^"\\\n]|\\.){{1,4000}})" | '(?P<single>(?:[^'\\\n]|\\.){{1,4000}})'
+      | (?P<bare>[^\s"'`,;:(){{}}\[\]<>|&=\#][^\s"'`,;:(){{}}\[\]<>|&]*+)(?![(\[](?:[ \t]*$|[^\n]{{0,200}}[)\]])))""",
+    re.MULTILINE | re.VERBOSE,
 )
+COMMENT = re.compile(r"[ \t]+(?:#|//|;).*|[ \t\r]+$")
+# What tells that a line goes on with code or further assignments after its first value.
+MORE_CODE = re.compile(r"""[ \t][\w.-]+=|[\w)\]][(\[](?:$|.{0,200}[)\]])|[;,]$|["'`]|[ \t](?:[-+*/%|&<>?]|and|or|if|else)[ \t]""")
+# Bare values that are names in code, addresses without credentials, or files.
+NO_LITERAL = re.compile(r"[A-Za-z_$]+\d{0,3}(?:[._-]+[A-Za-z]+\d{0,3})*|\w+://[^@?]*|(?:~|\.{0,2})/[\w./-]*\.\w{1,5}")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How sensitive a part of a name makes it, from 0 to 1.
 SENSITIVE = {
@@ -36,6 +47,7 @@ SENSITIVE = {
     "token": 0.9, "apikey": 1.0, "auth": 0.7, "authorization": 0.9, "private": 0.7, "key": 0.7, "bearer": 0.9, "signature": 0.6, "salt": 0.6,
 }
 PLACEHOLDER = re.compile(r"(?i)[x*.]+|.*(?:\$\{|\{\{|<[a-z _-]+>|example|change.?me|your[-_ ]).*")
+PRIVATE_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY")
 MIN_SCORE = 0.5
 
 
@@ -45,8 +57,12 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """How much a literal looks like a secret: near 1 when long, varied and without spaces."""
-    if len(literal) < 8 or " " in literal or PLACEHOLDER.fullmatch(literal):
+    """How much a literal looks like a secret: near 1 when long and varied."""
+    if literal.lstrip().startswith("-----BEGIN "):
+        return 1.0 if PRIVATE_BLOCK.match(literal.lstrip()) else 0.0
+    if len(literal) < 8 or PLACEHOLDER.fullmatch(literal):
+        return 0.0
+    if " " in literal:
         return 0.0
     n = len(literal)
     bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -54,21 +70,45 @@ def literal_score(literal: str) -> float:
     return min(1.0, bits / 3.5) * (0.5 if mixed < 2 else 1.0)
 
 
+def _looks_random(value: str) -> bool:
+    """Whether one long run of letters changes case too often for a name."""
+    return value.isalnum() and len(value) >= 16 and len(re.findall(r"[a-z][A-Z]", value)) >= len(value) / 6
+
+
+def _bare_span(text: str, m: re.Match) -> tuple[int, int]:
+    """Where an unquoted value stands: up to the end of its line if that holds nothing else."""
+    start, end = m.span("bare")
+    if m["line"] is not None:
+        stop = text.find("\n", end)
+        rest = COMMENT.sub("", text[start : stop if stop >= 0 else len(text)])
+        if not MORE_CODE.search(rest):
+            return start, start + len(rest)
+    return start, end
+
+
 def assigned_secrets(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
+    statements = list(STATEMENT.finditer(text))
+    defined = {m["name"] for m in statements}
     held: dict[str, tuple[int, int]] = {}
     copies: list[tuple[str, str]] = []
     names: dict[tuple[int, int], set[str]] = {}
-    for m in STATEMENT.finditer(text):
-        span = m.span(2) if m[2] else m.span(3)
-        if m[4]:
-            copies.append((m[1], m[4]))
-            span = held.get(m[4], (-1, -1))
+    for m in statements:
+        name, bare = m["name"], m["bare"]
+        if bare and bare in defined:
+            copies.append((name, bare))
+            span = held.get(bare, (-1, -1))
+        elif bare:
+            span = _bare_span(text, m)
+            if NO_LITERAL.fullmatch(text, *span) and not _looks_random(text[slice(*span)]):
+                continue
+        else:
+            span = m.span(m.lastgroup)
         if span[0] >= 0:
-            held[m[1]] = span
-            names.setdefault(span, set()).add(m[1])
+            held[name] = span
+            names.setdefault(span, set()).add(name)
     for target, source in copies:  # names that were used above their definition
         if source in held:
             names[held[source]].add(target)

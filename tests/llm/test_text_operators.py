@@ -165,6 +165,22 @@ def test_secrets_follow_constants():
     assert [text[a:b] for k, a, b in every if k == "literal"] == ["aB3xk9Qm2Lz0"]
 
 
+@pytest.mark.parametrize(
+    ("text", "literal"),
+    [  # credentials made up for the test
+        ("AWS_SECRET_ACCESS_KEY=wJq1rXUt9FEM/K7MD+bPx", "wJq1rXUt9FEM/K7MD+bPx"),
+        ("[db]\nuser = me\nDB_PWD = x7Kq:9(s,Lm2 # live\n", "x7Kq:9(s,Lm2"),
+        ("run DB_USER=me DB_PWD=x7Kq9sLm2 now", "x7Kq9sLm2"),
+        ("app:\n  private_key: abc9Kd83hQz\n", "abc9Kd83hQz"),
+        ("private_key: |\n  -----BEGIN PRIVATE KEY-----\n  aB3x\n  -----END PRIVATE KEY-----\n", "-----BEGIN PRIVATE KEY-----\n  aB3x\n  -----END PRIVATE KEY-----"),
+        ('private_key: "-----BEGIN PRIVATE KEY-----\\naB3x\\n"', "-----BEGIN PRIVATE KEY-----\\naB3x\\n"),
+        ("db_pwd = user.name\napi_auth = get_auth(1)\nkey_file=/etc/a/b.pem\npwd_hint = 'Please enter it here'", None),
+    ],
+)
+def test_secrets_in_configuration(text, literal):
+    assert [text[a:b] for k, a, b in secrets.secret_spans(text)[1] if k == "literal"] == [literal] * (literal is not None)
+
+
 def test_secret_rows(spark):
     got = secrets.find_secrets(documents(spark, [(1, "AKIA" + "A1" * 8 + " " + "0af" * 8), *ODD])).collect()
     assert len(got) == 1 + len(ODD) and (got[0].n_access, got[0].n_hex, got[0].spans) == (1, 1, "access:0:20,hex:21:45")
