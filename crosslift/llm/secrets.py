@@ -31,7 +31,7 @@ NAME = r"(?<![\w.$-])[A-Za-z_$][\w.$-]{0,99}"
 STATEMENT = re.compile(
     rf"""(?P<line>^[ \t]*+(?:(?:export|set|env|-)[ \t]++)?)?(?P<name>{NAME})["'\]]{{0,2}}[ \t]{{0,20}}(?:=>|:=|=|:)[ \t]{{0,20}}
     (?:(?:[|>][+-]?\s{{0,99}})?["'`]{{0,3}}(?P<block>-----BEGIN[ ][A-Z ]+-----(?:(?!-----)[\s\S])*+-----END[ ][A-Z ]+-----)
-      | "(?P<double>(?:[^"\\\n]|\\.){{1,4000}})" | '(?P<single>(?:[^'\\\n]|\\.){{1,4000}})'
+      | "(?P<double>(?:[^"\\\n]|\\.)++)" | '(?P<single>(?:[^'\\\n]|\\.)++)'
       | (?P<bare>[^\s"'`,;:(){{}}\[\]<>|&=\#][^\s"'`,;:(){{}}\[\]<>|&]*+)(?![(\[](?:[ \t]*$|[^\n]{{0,200}}[)\]])))""",
     re.MULTILINE | re.VERBOSE,
 )
@@ -48,6 +48,8 @@ SENSITIVE = {
 }
 PLACEHOLDER = re.compile(r"(?i)[x*.]+|.*(?:\$\{|\{\{|<[a-z _-]+>|example|change.?me|your[-_ ]).*")
 PRIVATE_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY")
+# Words of messages and prompts, which no passphrase is likely to have.
+MESSAGE_WORDS = frozenset("please enter invalid required must your missing wrong incorrect cannot failed forgot reset".split()) | SENSITIVE.keys()
 MIN_SCORE = 0.5
 
 
@@ -57,13 +59,14 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """How much a literal looks like a secret: near 1 when long and varied."""
+    """How much a literal looks like a secret: near 1 when long and varied, less for passphrases."""
     if literal.lstrip().startswith("-----BEGIN "):
         return 1.0 if PRIVATE_BLOCK.match(literal.lstrip()) else 0.0
     if len(literal) < 8 or PLACEHOLDER.fullmatch(literal):
         return 0.0
     if " " in literal:
-        return 0.0
+        words = re.findall(r"\w+", literal.lower())
+        return 0.55 if len(words) >= 3 and not MESSAGE_WORDS.intersection(words) else 0.0
     n = len(literal)
     bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
     mixed = any(c.isdigit() for c in literal) + any(c.isalpha() for c in literal) + any(not c.isalnum() for c in literal)

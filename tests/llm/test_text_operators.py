@@ -174,6 +174,8 @@ def test_secrets_follow_constants():
         ("app:\n  private_key: abc9Kd83hQz\n", "abc9Kd83hQz"),
         ("private_key: |\n  -----BEGIN PRIVATE KEY-----\n  aB3x\n  -----END PRIVATE KEY-----\n", "-----BEGIN PRIVATE KEY-----\n  aB3x\n  -----END PRIVATE KEY-----"),
         ('private_key: "-----BEGIN PRIVATE KEY-----\\naB3x\\n"', "-----BEGIN PRIVATE KEY-----\\naB3x\\n"),
+        ('passphrase = "copper lantern quiet 7 orchard"', "copper lantern quiet 7 orchard"),
+        (f'signing_key = "{"aB3xk9Qm2Lz0" * 500}"', "aB3xk9Qm2Lz0" * 500),
         ("db_pwd = user.name\napi_auth = get_auth(1)\nkey_file=/etc/a/b.pem\npwd_hint = 'Please enter it here'", None),
     ],
 )
