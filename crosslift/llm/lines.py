@@ -3,7 +3,7 @@
 A line ends at a line break or after a sentence. Every three consecutive lines make a
 window; windows overlap, so a repeated passage of any length is a run of repeated windows.
 All lines inside a window that an earlier document has, or that the document itself had
-further up, are removed.
+further up, are removed. A text of fewer lines is one window, so whole copies of it go too.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def window_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash per window of non-blank lines, and the places of those lines."""
     places = np.array([i for i, line in enumerate(lines) if line.strip()], np.int64)
     hashes = np.array([xxhash.xxh64_intdigest(lines[i].strip()) for i in places], np.uint64)
-    n = max(0, len(hashes) - WINDOW + 1)
+    size = min(WINDOW, len(hashes))
+    n = len(hashes) - size + 1 if size else 0
     out = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
+    for i in range(size):
         out = (out ^ (out >> np.uint64(31))) * np.uint64(BASE) + hashes[i : n + i]
     return out.view(np.int64), places
 
@@ -63,8 +64,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     `docs` needs doc_id and text; other columns are ignored. Of documents that share a
     window, the one with the smallest doc_id keeps it; a null doc_id counts as the largest,
     and rows that share a doc_id do not affect each other. Returns doc_id, text, n_lines
-    (non-blank lines before) and n_removed. A null text stays null. A text of fewer than three
-    lines has no window and stays as it is.
+    (non-blank lines before) and n_removed. A null text stays null.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

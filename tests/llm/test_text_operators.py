@@ -128,6 +128,12 @@ def test_repeated_lines(spark):
     assert lines.without_repeated_lines(documents(spark, ODD)).count() == len(ODD)
 
 
+def test_copies_of_short_texts_are_removed(spark):
+    docs = [(1, "Only line here"), (2, "Only line here"), (3, "One. Two."), (4, "One. Two."), (5, "Two."), (6, "One. Two. Three.")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(documents(spark, docs)).collect()}
+    assert got == {i: (t, 0) for i, t in docs} | {2: ("", 1), 4: ("", 2)}
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
