@@ -8,17 +8,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosslift.llm import decontamination, lines, mixing, pages, personal, quality, secrets, simhash, vectors, wavelet
+from crosslift.llm import decontamination, lines, mixing, packing, pages, personal, phrases, quality, secrets, simhash, vectors, wavelet
 from crosslift.llm.tables import table
 from crosslift.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """Content of the tokenizer file in `folder`, by default the one named by TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+def tokenizer_definition(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """Content of a tokenizer file in `folder`, by default the one named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
         return f.read()
 
 
@@ -77,3 +79,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens stand in training windows, and their checksums."""
+    pieces = packing.packed(table(spark, folder, "documents"), tokenizer_definition(file=WORD_TOKENIZER_FILE))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
