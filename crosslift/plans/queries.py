@@ -1,8 +1,10 @@
 """Ready-to-run study queries over a data directory.
 
 Each function takes a session and a directory holding the inputs as `<table>.parquet`
-(see `InputTables`) and returns a DataFrame. Jobs that write tables put them in a fresh
-folder under the session's shared checkpoint folder and return what they wrote.
+(see `InputTables`) and returns a DataFrame. Jobs that write tables return what they wrote.
+A study's marts and reports go to `target`, by default the job's own folder for these inputs
+under the session's shared checkpoint folder, where each run replaces the one before; with
+`replace=False` complete tables are refused instead. Loading jobs write to a fresh folder.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from crosslift.operators.reports import sms_effect as _sms_effect
 from crosslift.operators.item_uplift import item_uplift_scores as _item_uplift_scores
 from crosslift.operators.rule_sets import effect_by_rule_set as _effect_by_rule_set
 from crosslift.plans import study
-from crosslift.session import run_folder
+from crosslift.session import job_folder, run_folder
 from crosslift.sources.readers import (
     InputTables,
     read_campaigns,
@@ -117,22 +119,23 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality_report(marts["mart_cross_population"], month, marts["mart_cross_customer_compare"], summary, inp.cfg)
 
 
-def build_analysis_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_analysis_marts(spark: SparkSession, data_dir: str, target: str | None = None, *, replace: bool = True) -> DataFrame:
+    """Write the three marts; returns the compare mart."""
     inp = _inputs(spark, data_dir)
-    target = run_folder(spark, "marts")
-    return study.build_analysis_marts(spark, inp.features, inp.sends, inp.cfg, target)
+    return study.build_analysis_marts(spark, inp.features, inp.sends, inp.cfg, target or job_folder(spark, "marts", data_dir), replace=replace)
 
 
-def produce_cross_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    target = run_folder(spark, "reports")
-    study.build_analysis_marts(spark, inp.features, inp.sends, inp.cfg, target)
-    return study.produce_cross_reports(spark, target, inp.cfg)
+def produce_cross_reports(spark: SparkSession, data_dir: str, target: str | None = None, *, replace: bool = True) -> DataFrame:
+    """Write the marts and, from them, the ten reports; returns the group summary."""
+    return study.write_study(spark, _inputs(spark, data_dir), target or job_folder(spark, "reports", data_dir), replace=replace, quality=False)
 
 
-def campaign_cross_study(spark: SparkSession, data_dir: str, study_id: str = "base") -> DataFrame:
-    inp = _inputs(spark, data_dir, study_id)
-    return study.run_study(spark, inp, run_folder(spark, f"study-{study_id}"))
+def campaign_cross_study(
+    spark: SparkSession, data_dir: str, study_id: str = "base", target: str | None = None, *, replace: bool = True
+) -> DataFrame:
+    """Write a study's marts, reports and checks; returns its effect."""
+    target = target or job_folder(spark, f"study-{study_id}", data_dir)
+    return study.run_study(spark, _inputs(spark, data_dir, study_id), target, replace=replace)
 
 
 def publish_study_tables(

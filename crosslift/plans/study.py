@@ -191,8 +191,8 @@ def write_quality_report(spark: SparkSession, target: str, cfg: StudyConfig, *,
     return read_table(spark, path)
 
 
-def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace: bool = False) -> DataFrame:
-    """Marts, reports, checks and views for one study; returns its stored effect row.
+def write_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace: bool = False, quality: bool = True) -> DataFrame:
+    """Marts, reports, checks (if `quality`) and views for one study; returns its stored group summary.
 
     After a stop, a rerun goes on with the stage that was not complete.
     """
@@ -200,10 +200,12 @@ def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace:
     stages = {
         "marts": lambda: build_analysis_marts(spark, inputs.features, inputs.sends, inputs.cfg, target),
         "reports": lambda: produce_cross_reports(spark, target, inputs.cfg),
-        "quality": lambda: write_quality_report(spark, target, inputs.cfg),
     }
+    if quality:
+        stages["quality"] = lambda: write_quality_report(spark, target, inputs.cfg)
+    names = ALL_NAMES if quality else (*MART_NAMES, *REPORT_NAMES)
     if whole.read() != "running":
-        if not replace and any(table_exists(spark, _path(target, n)) for n in ALL_NAMES):
+        if not replace and any(table_exists(spark, _path(target, n)) for n in names):
             raise TableExistsError(f"{target} holds a study; pass replace=True to replace it")
         for stage in stages:
             _JobState(spark, target, stage).mark("waiting")
@@ -212,7 +214,13 @@ def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace:
         if _JobState(spark, target, stage).read() != "complete":
             run()
     whole.complete()
-    register_views(spark, {n: _path(target, n) for n in ALL_NAMES})
+    register_views(spark, {n: _path(target, n) for n in names})
+    return read_table(spark, _path(target, "report_cross_group_summary"))
+
+
+def run_study(spark: SparkSession, inputs: StudyInputs, target: str, *, replace: bool = False) -> DataFrame:
+    """A whole study as in `write_study`; returns its stored effect row."""
+    write_study(spark, inputs, target, replace=replace)
     return read_table(spark, _path(target, "report_cross_sms_effect"))
 
 
@@ -254,11 +262,12 @@ def publish_study(
         raise TableExistsError(f"{database} already has {refused}")
     build_analysis_marts(spark, inputs.features, inputs.sends, inputs.cfg, target)
     produce_cross_reports(spark, target, inputs.cfg)
-    for name, kind in in_use.items():
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS `{database}`.`{name}`")
     counts = []
     for name in names:
         full, path = f"`{database}`.`{name}`", _path(target, name)
+        # One name at a time, so that a stop leaves at most one of them missing.
+        if name in in_use:
+            spark.sql(f"DROP {'VIEW' if in_use[name] == 'VIEW' else 'TABLE'} IF EXISTS {full}")
         if reports_as_views and name in REPORT_NAMES:
             spark.sql(f"CREATE VIEW {full} AS SELECT * FROM parquet.`{path}`")
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,8 @@ def shared_root(spark: SparkSession, default: str | None = None) -> str:
 def run_folder(spark: SparkSession, job: str, default_root: str | None = None) -> str:
     """A fresh folder for one run of `job` inside the shared root."""
     return f"{shared_root(spark, default_root)}/crosslift/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The one folder inside the shared root for the tables that `job` makes from `source`."""
+    return f"{shared_root(spark)}/crosslift/{job}-of-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -91,16 +91,17 @@ def _conform(df: DataFrame, schema: T.StructType, mapping: Mapping[str, str | Co
     expression (default: the column of the same name). Ids and amounts keep their type; other
     columns are cast to the declared one."""
     mapping = dict(mapping or {})
-    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    sources = {f.name: mapping.get(f.name, f.name) for f in schema.fields}
+    # The types of expressions are known only once they are projected.
+    found = df.select(*[(F.col(s) if isinstance(s, str) else s).alias(name) for name, s in sources.items()])
     cols = []
-    for f in schema.fields:
-        src = mapping.get(f.name, f.name)
-        expr = F.col(src) if isinstance(src, str) else src
-        if isinstance(src, str) and src in floating:
+    for f, own in zip(schema.fields, found.schema.fields, strict=True):
+        expr = F.col(f.name)
+        if isinstance(own.dataType, (T.FloatType, T.DoubleType)):
             expr = F.when(~F.isnan(expr), expr)
-        own_type = f.name == "customer_id" or isinstance(f.dataType, T.DecimalType)
-        cols.append((expr if own_type else expr.cast(f.dataType)).alias(f.name))
-    return df.select(*cols)
+        keeps_type = f.name == "customer_id" or isinstance(f.dataType, T.DecimalType)
+        cols.append((expr if keeps_type else expr.cast(f.dataType)).alias(f.name))
+    return found.select(*cols)
 
 
 def conform_features(df: DataFrame, mapping: Mapping[str, str | Column] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from crosslift.config import StudyConfig
 from crosslift.functions.columns import well_formed_month
 from crosslift.operators import ingest, targeting
 from crosslift.operators.inference import draw_customers
-from crosslift.plans import study
+from crosslift.plans import queries, study
+from crosslift.session import job_folder
 from crosslift.sources.readers import conform_features
 from crosslift.sources.sinks import TableExistsError, table_exists
 
@@ -120,3 +122,37 @@ def test_ranks_do_not_depend_on_the_bucket_size(spark, monkeypatch):
     whole = {tuple(r) for r in targeting.exact_ranks(rows, ["g"]).select("customer_id", "match_rank").collect()}
     monkeypatch.setattr(targeting, "RANK_BUCKET_ROWS", 20)
     assert {tuple(r) for r in targeting.exact_ranks(rows, ["g"]).select("customer_id", "match_rank").collect()} == whole
+
+
+def test_registered_jobs_keep_one_set_of_tables(spark, sf0001, monkeypatch):
+    """A second run, and one after a stop, leave one complete set in the job's own folder."""
+    for job, run, names in (
+        ("marts", queries.build_analysis_marts, study.MART_NAMES),
+        ("reports", queries.produce_cross_reports, (*study.MART_NAMES, *study.REPORT_NAMES)),
+        ("study-base", queries.campaign_cross_study, study.ALL_NAMES),
+    ):
+        folder = job_folder(spark, job, sf0001)
+        first = sorted(map(str, run(spark, sf0001).collect()))
+        stage = "customer_month" if job == "marts" else "produce_cross_reports"
+
+        def stop(*_, **__):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as m:
+            m.setattr(study, stage, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                run(spark, sf0001)
+        # The stopped run's tables are no complete set, so they may be replaced unasked.
+        assert sorted(map(str, run(spark, sf0001, replace=False).collect())) == first
+        assert {p.name for p in Path(folder).iterdir() if not p.name.startswith((".", "_"))} == set(names)
+        with pytest.raises(TableExistsError):
+            run(spark, sf0001, replace=False)
+        assert sorted(map(str, run(spark, sf0001).collect())) == first
+
+
+def test_no_mapping_makes_an_item_of_nan(spark):
+    rows = golden.features(spark, [golden.feature_row(1, golden.PRE, 0, ("A", "20s", 1, "Y"))])
+    own = rows.withColumn("fund", F.lit(float("nan"))).withColumn("logins", F.lit(float("nan")))
+    for fund in ("fund", F.col("fund"), F.col("fund") * 2, F.col("fund").cast("float")):
+        assert conform_features(own, {"fund_amt": fund, "digital_login_cnt_3m": F.col("logins") + 1}).first()[5:6] == (None,)
+    assert conform_features(own, {"digital_login_cnt_3m": F.col("logins") + 1}).first().digital_login_cnt_3m is None
