@@ -10,13 +10,13 @@ under the session's shared checkpoint folder, where each run replaces the one be
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslift.config import load_rules, load_studies, rule_sets
-from crosslift.operators import approx, gains, holdouts, inference, ingest, profiles, robustness, segments, strata, studies, targeting
+from crosslift.config import StudyConfig, load_rules, load_studies, rule_sets
+from crosslift.operators import adoption, approx, contacts, gains, holdouts, inference, ingest, profiles, reach, regression, robustness, segments, strata, studies, targeting
 from crosslift.operators.compare import customer_compare as _customer_compare
 from crosslift.operators.population import exposed_customers as _exposed_customers
 from crosslift.operators.population import population
@@ -39,6 +39,7 @@ from crosslift.sources.readers import (
     read_sends,
     read_study_params,
 )
+from crosslift.sources.sinks import read_table, write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str, study_id: str = "base") -> study.StudyInputs:
@@ -436,12 +437,72 @@ def assign_campaign_holdout(spark: SparkSession, data_dir: str, share: float = 0
     return holdouts.assign_campaign_holdout(ingest.clean_feature_snapshots(inp.features), inp.cfg, share, seed)
 
 
-def holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def _holdout_query(report):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        marts, inp = _marts(spark, data_dir)
+        campaigns = _campaigns(spark, data_dir)
+        exposures = segments.delivered_exposures(inp.sends, campaigns, "campaign_id", inp.cfg)
+        held = read_holdouts(spark, _raw(spark, data_dir).holdouts)
+        return report(marts["mart_cross_customer_month"], exposures, held, campaigns, inp.cfg)
+
+    return run
+
+
+holdout_effect = _holdout_query(holdouts.holdout_effect)
+effect_pooled_over_holdouts = _holdout_query(holdouts.pooled_holdout_effect)
+
+
+# --- contacts ----------------------------------------------------------------------------
+
+
+def last_message_before_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return contacts.last_message_before_gain(ingest.clean_feature_snapshots(inp.features), ingest.clean_send_log(inp.sends), inp.cfg)
+
+
+def overlapping_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contacts.overlapping_campaign_reach(_sends(spark, data_dir), _campaigns(spark, data_dir), StudyConfig())
+
+
+def contact_bursts(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:
+    return contacts.contact_bursts(ingest.clean_send_log(_sends(spark, data_dir)), StudyConfig(), gap)
+
+
+def reach_of_campaign_sets(spark: SparkSession, data_dir: str, sets: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Reach of one set of campaigns per objective, from summaries that this stores per campaign.
+
+    Given `sets` of campaign ids, answers from the summaries that the last call without stored.
+    """
+    path = f"{job_folder(spark, 'campaign-reach', data_dir)}/summaries"
+    if sets is None:
+        write_table(reach.campaign_summaries(_sends(spark, data_dir), StudyConfig()), path, replace=True)
+        rows = _campaigns(spark, data_dir).groupBy("objective").agg(F.collect_set("campaign_id").alias("ids")).collect()
+        sets = {r.objective: r.ids for r in rows}
+    return reach.reach_of_campaign_sets(read_table(spark, path), sets)
+
+
+# --- adoption ----------------------------------------------------------------------------
+
+
+def time_to_first_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return adoption.time_to_first_item(ingest.clean_feature_snapshots(inp.features), inp.sends, inp.cfg)
+
+
+def item_sets_gained(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
-    campaigns = _campaigns(spark, data_dir)
-    exposures = segments.delivered_exposures(inp.sends, campaigns, "campaign_id", inp.cfg)
-    held = read_holdouts(spark, _raw(spark, data_dir).holdouts)
-    return holdouts.holdout_effect(marts["mart_cross_customer_month"], exposures, held, campaigns, inp.cfg)
+    return adoption.item_sets_gained(marts["mart_cross_customer_month"], inp.cfg, min_share)
+
+
+def item_adoption_order(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    return adoption.item_adoption_order(ingest.clean_feature_snapshots(inp.features), inp.cfg, min_share)
+
+
+def covariate_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inputs(spark, data_dir)
+    marts = study.study_marts(ingest.clean_feature_snapshots(inp.features), ingest.clean_send_log(inp.sends), inp.cfg)
+    return regression.covariate_adjusted_effect(marts["mart_cross_customer_month"], inp.cfg)
 
 
 # --- approximate -------------------------------------------------------------------------

@@ -85,6 +85,12 @@ def feature_row(cid, month, n, attrs, test=0, closed=0) -> dict[str, object]:
     return row
 
 
+def snapshot(cid, month, held, **other) -> dict[str, object]:
+    """A row that holds exactly the items numbered in `held`."""
+    row, full = feature_row(cid, month, 0, POST_ATTRS), measures(16)
+    return row | {r.source_column: full[r.source_column] for r in DEFAULT_ITEMS if r.item_no in held} | other
+
+
 def feature_rows() -> list[dict[str, object]]:
     rows = []
     for cid, pre, post, grade, age, tenure, channel, test, closed in CUSTOMERS:
