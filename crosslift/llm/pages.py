@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -33,7 +34,7 @@ from crosslift.llm.tables import stored
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|object|canvas|title)\b.*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^"'>]|"[^"]*"|'[^']*')*+)>
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^"'<>]|"[^"]*"|'[^']*'|["'])*+)(?:>|(?=<)|\Z)
       | <[!?][^>]*>
       | (?P<text>[^<]+|<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -60,6 +61,8 @@ BOX_NAMES = frozenset(
 )
 MAIN_NAMES = frozenset("main content article story post entry".split())
 LEAST_PAGES = 3
+DEEPEST = 150  # elements further in count as part of the one at this depth, so that no page exhausts the stack
+MERGED_AT_ONCE = 64  # groups in which a host's partial wrappers are first merged
 
 
 def _role(tag: str, rest: str) -> str:
@@ -82,9 +85,15 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     A break between blocks is an empty text. Elements are named tag or tag.role; inline ones
     count only when they have a role.
     """
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # the open elements' tags, each with the path to its inside
+    is_open: Counter[str] = Counter()
     link = False
     path: tuple[str, ...] = ()
+
+    def close(at: int) -> None:
+        is_open.subtract(t for t, _ in stack[at:])
+        del stack[at:]
+
     for m in TOKEN.finditer(page):
         if m["text"]:
             yield path, m["text"], link
@@ -99,25 +108,34 @@ def page_texts(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
                 yield path, "", link
             continue
         role = "" if m["end"] else _role(tag, m["rest"])
-        if tag in INLINE and role != "off" and not (m["end"] and any(t == tag for t, _ in stack)):
+        if tag in INLINE and role != "off" and not (m["end"] and is_open[tag]):
             continue
         if m["end"]:
             if tag not in INLINE:
                 yield path, "", link
-            at = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
+            at = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None) if is_open[tag] else None
             if at is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[at:])):
-                del stack[at:]
+                close(at)
         else:
             for i in reversed(range(len(stack))):
                 if tag in CLOSED_BY.get(stack[i][0], ()):
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i][0] not in INLINE and stack[i][0] not in CLOSED_BY:
                     break
+            outside = stack[-1][1] if stack else ()
             if tag not in INLINE:
-                yield tuple(name for _, name in stack), "", link
-            stack.append((tag, f"{tag}.{role}" if role else tag))
-        path = tuple(name for _, name in stack)
+                yield outside, "", link
+            stack.append((tag, _within(outside, f"{tag}.{role}" if role else tag, role)))
+            is_open[tag] += 1
+        path = stack[-1][1] if stack else ()
+
+
+def _within(path: tuple[str, ...], name: str, role: str) -> tuple[str, ...]:
+    """The path into an element; beyond DEEPEST only the first one with a role is told apart."""
+    if len(path) < DEEPEST or (len(path) == DEEPEST and role):
+        return (*path, name)
+    return path
 
 
 def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
@@ -282,12 +300,12 @@ def article_slots(wrapper: Part) -> dict[str, list[int]]:
     """The paths of the slots that hold article text, each with the hashes of the template's texts there.
 
     Pages that are mostly equal are copies of one page and tell nothing about their template,
-    unless there are enough of them.
+    however many there are.
     """
     slots = [(path, p) for path, p in _open_parts(wrapper) if p.chars and (any(n.endswith(".main") for n in path) or not _is_menu(p))]
     shared = sum(p.filled * sum(p.fixed.values()) for _, p in slots if p.filled > 1)
     differing = sum(p.chars for _, p in slots) - shared
-    told = differing > 0 if wrapper.pages >= LEAST_PAGES else differing >= shared
+    told = differing >= shared
     return {"/".join(path): sorted(p.fixed) if told and p.filled >= min(LEAST_PAGES, wrapper.pages) > 1 else [] for path, p in slots}
 
 
@@ -297,21 +315,27 @@ def _slots(packed: str) -> dict[tuple[str, ...], frozenset[int]]:
 
 
 def article_text(page: str, slots: dict[tuple[str, ...], frozenset[int]]) -> str:
-    """The texts in the given slots: of the article element, else of the main one, else of parts named like it, else of the page."""
-    best: dict[int, list[str]] = {}
+    """The texts in the given slots of the article element, else of the main one, else of parts named like it, else of the page.
+
+    An element with less than half the text of the next wider choice is a teaser in it, not the
+    article; only the whole page is no such choice.
+    """
+    choices: list[list[str]] = [[], [], [], []]
     for path, text, _, _ in page_blocks(page):
         if not text:
-            for texts in best.values():
+            for texts in choices:
                 texts.append(" ")
         elif path in slots:
             rank = 0 if "article.main" in path else 1 if "main.main" in path else 2 if any(p.endswith(".main") for p in path) else 3
             if rank == 0 or not slots[path] or text_hash(text) not in slots[path]:
-                best.setdefault(rank, []).append(html.unescape(text))
-    for rank in sorted(best):
-        text = " ".join("".join(best[rank]).split())
-        if text:
-            return text
-    return ""
+                for texts in choices[rank:]:
+                    texts.append(html.unescape(text))
+    article, main, named, whole = (" ".join("".join(c).split()) for c in choices)
+    best = article
+    for wider in (main, named):
+        if 2 * len(best) < len(wider):
+            best = wider
+    return best or whole
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -328,7 +352,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                     found[host] = own
             yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(p.pack()) for p in found.values()]}, dtype=object)
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
         rows = sorted(group["wrapper"])
         whole = Part.unpack(json.loads(rows[0]))
         for row in rows[1:]:
@@ -336,7 +360,9 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(whole.pack())]})
 
     shape = "host string, wrapper string"
-    return pages.select("host", "html").mapInPandas(infer, shape).groupBy("host").applyInPandas(join, shape)
+    parts = pages.select("host", "html").mapInPandas(infer, shape)
+    some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGED_AT_ONCE))).applyInPandas(merge, shape)
+    return some.groupBy("host").applyInPandas(merge, shape)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

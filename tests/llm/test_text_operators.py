@@ -113,6 +113,32 @@ def test_texts_of_the_template_are_no_article(spark):
     assert all(prose(1, 20) in got[10 + i] for i in range(3))
 
 
+@pytest.mark.parametrize("n", [2, 3, 9])
+def test_near_copies_keep_their_article(spark, n):
+    frame = "<div><p>{}</p><p>{}</p><p>Copy {}.</p></div>"
+    made = [(i, "http://a.example/x", frame.format(prose(1, 40), prose(2, 30), i)) for i in range(n)]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{prose(1, 40)} {prose(2, 30)} Copy {i}." for i in range(n)}
+
+
+def test_deep_and_broken_pages(spark):
+    """Pages with 5,000 nested elements, with elements closed that were never open, and a megabyte of tags without an end."""
+    text = prose(3, 50)
+    deep = "<div>" * 5_000
+    made = ["<nav>menu</nav>" + deep + f"<p>{text}</p><div class=sidebar>side</div>" + "</div>" * 5_000, deep + "</p></ul>" * 5_000 + text,
+            f"<p>{text}</p>" + "<a " * 350_000, f"<p>{text}</p>" + "<a \"" * 250_001, f"<p title='it>{text}</p>"]
+    rows = spark.createDataFrame([(i, f"http://{i}.example/x", page, "x") for i, page in enumerate(made)], "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in pages.extract_articles(rows).collect()}
+    assert got == dict.fromkeys(range(5), text)
+    assert pages.extract_articles(rows.limit(0)).count() == 0
+
+
+def test_a_teaser_is_not_the_article():
+    page = f"<main><h1>Title</h1><p>{prose(1, 60)}</p><article>Read this too</article></main>"
+    slots = pages._slots(json.dumps(pages.article_slots(pages.page_wrapper(page))))
+    assert prose(1, 60) in pages.article_text(page, slots)
+
+
 def test_lists_of_links_stay_in_the_article(spark):
     links = "<ul><li><a href=a>{0} one</a><li><a href=b>{0} two</a></ul>"
     made = [(i, "http://a.example/x", f"{links.format('menu')}<article><p>{prose(i, 20)}</p>{links.format(i)}</article>") for i in range(4)]
