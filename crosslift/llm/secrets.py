@@ -27,15 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-NAME = r"(?<![\w.$-])[A-Za-z_$][\w.$-]{0,99}"
+NAME = r"(?<![\w.$-])[A-Za-z_$][\w.$-]*+"
 STATEMENT = re.compile(
-    rf"""(?P<line>^[ \t]*+(?:(?:export|set|env|-)[ \t]++)?)?(?P<name>{NAME})["'\]]{{0,2}}[ \t]{{0,20}}(?:=>|:=|=|:)[ \t]{{0,20}}
-    (?:(?:[|>][+-]?\s{{0,99}})?["'`]{{0,3}}(?P<block>-----BEGIN[ ][A-Z ]+-----(?:(?!-----)[\s\S])*+-----END[ ][A-Z ]+-----)
+    rf"""(?P<line>^[ \t]*+(?:(?:export|set|env|-)[ \t]++)?)?(?P<name>{NAME})["'\]]{{0,2}}[ \t]*+(?:=>|:=|=|:)[ \t]*+
+    (?:(?:[|>][+-]?\s*+)?["'`]{{0,3}}(?P<block>-----BEGIN[ ][A-Z ]+-----(?:(?!-----)[\s\S])*+-----END[ ][A-Z ]+-----)
       | "(?P<double>(?:[^"\\\n]|\\.)++)" | '(?P<single>(?:[^'\\\n]|\\.)++)'
       | (?P<bare>[^\s"'`,;:(){{}}\[\]<>|&=\#][^\s"'`,;:(){{}}\[\]<>|&]*+)(?![(\[](?:[ \t]*$|[^\n]{{0,200}}[)\]])))""",
     re.MULTILINE | re.VERBOSE,
 )
-COMMENT = re.compile(r"[ \t]+(?:#|//|;).*|[ \t\r]+$")
+COMMENT = re.compile(r"(?<![ \t])[ \t]++(?:#|//|;)")
 # What tells that a line goes on with code or further assignments after its first value.
 MORE_CODE = re.compile(r"""[ \t][\w.-]+=|[\w)\]][(\[](?:$|.{0,200}[)\]])|[;,]$|["'`]|[ \t](?:[-+*/%|&<>?]|and|or|if|else)[ \t]""")
 # Bare values that are names in code, addresses without credentials, or files.
@@ -83,7 +83,9 @@ def _bare_span(text: str, m: re.Match) -> tuple[int, int]:
     start, end = m.span("bare")
     if m["line"] is not None:
         stop = text.find("\n", end)
-        rest = COMMENT.sub("", text[start : stop if stop >= 0 else len(text)])
+        rest = text[start : stop if stop >= 0 else len(text)]
+        comment = COMMENT.search(rest)
+        rest = rest[: comment.start() if comment else len(rest)].rstrip(" \t\r")
         if not MORE_CODE.search(rest):
             return start, start + len(rest)
     return start, end

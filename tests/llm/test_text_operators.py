@@ -9,6 +9,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -166,7 +167,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     from tokenizers import Tokenizer
 
     draw = random.Random(5)
-    odd = ["".join(draw.choices(["a", "b's", "'", "  ", " ", "\n", "\t", ".", "1", "é", "—", " ", "日"], k=draw.randint(0, 12))) for _ in range(400)]
+    odd = ["a <|endoftext|> b", "x<|endoftext|>"] + ["".join(draw.choices(["a", "b's", "'", "  ", " ", "\n", "\t", ".", "1", "é", "—", " ", "日"], k=draw.randint(0, 12))) for _ in range(400)]
     rows = [(i, t) for i, t in enumerate([*odd, prose(1, 500)], 100)] + ODD
     definition = tokenizer_definition()
     wavelet.write_token_files(documents(spark, rows), str(tmp_path / "t"), definition)
@@ -215,6 +216,30 @@ def test_secrets_in_configuration(text, literal):
     assert [text[a:b] for k, a, b in secrets.secret_spans(text)[1] if k == "literal"] == [literal] * (literal is not None)
 
 
+@pytest.mark.parametrize("text", [f"db_pwd{' ' * 90}={' ' * 90}{{}}", "a" * 300 + "_pwd = {}", "db_pwd = {}" + " " * 300_000 + "\nnext", "db_pwd = {}" + " " * 300_000 + "# why", "x = 1\n" + "word " * 60_000 + "\ndb_pwd={}"])
+def test_secrets_of_any_spacing(text):
+    """Long names and runs of blanks hide nothing, and take time in proportion to their length."""
+    text, began = text.format("x7Kq9sLm2"), time.process_time()
+    assert [text[a:b] for k, a, b in secrets.secret_spans(text)[1] if k == "literal"] == ["x7Kq9sLm2"]
+    assert time.process_time() - began < 5
+
+
+def plain_base_spans(text):
+    """The three patterns as they are stated, each searched for from left to right."""
+    kinds = (("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+             ("access", "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), ("hex", "[0-9a-f]+", lambda m: len(m[0]) >= 24))
+    found = [(m.start(), i, kind, m.end()) for i, (kind, p, test) in enumerate(kinds) for m in re.finditer(p, text, re.IGNORECASE if not i else 0) if test(m)]
+    return [(kind, a, b) for a, _, kind, b in sorted(found)]
+
+
+def test_base_secrets_match_the_plain_patterns():
+    draw = random.Random(6)
+    parts = ["password", "Secret", "TOKEN", "api_key", "apikey", "=", ":", " ", " ", '"', "'", "abc1", "/x.", "AKIA", "Z9" * 9, "0af3" * 3, "é", "\n"]
+    for _ in range(3_000):
+        text = "".join(draw.choices(parts, k=draw.randrange(14)))
+        assert secrets.secret_spans(text)[0] == plain_base_spans(text)
+
+
 def test_secret_rows(spark):
     got = secrets.find_secrets(documents(spark, [(1, "AKIA" + "A1" * 8 + " " + "0af" * 8), *ODD])).collect()
     assert len(got) == 1 + len(ODD) and (got[0].n_access, got[0].n_hex, got[0].spans) == (1, 1, "access:0:20,hex:21:45")
