@@ -50,12 +50,13 @@ class Encoder:
     """Token ids of whole texts.
 
     It is made from the tokenizer's file content, so that it can be sent to tasks that do not
-    see the file. Strings of special tokens inside a text are ordinary text.
+    see the file. A text with the string of a special token is never cut, since that is one id.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
         parsed = json.loads(definition)
+        self.special = [t["content"].encode() for t in parsed.get("added_tokens", [])]
         split = parsed.get("pre_tokenizer") or {}
         byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
         self.cuts = byte_level and not parsed.get("normalizer") and parsed["model"]["type"] == "BPE"
@@ -78,10 +79,8 @@ class Encoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._whole = Tokenizer.from_str(self.definition)
-        self._whole.encode_special_tokens = True
         if self.cuts:
             self._words = Tokenizer.from_str(self.definition)
-            self._words.encode_special_tokens = True
             self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
     def _encode_whole(self, texts: list[str]) -> list[np.ndarray]:
@@ -150,7 +149,7 @@ class Encoder:
         run: list[bytes] = []
         size = 0
         for text in [*texts, None]:
-            whole = text is not None and (not self.cuts or b"  " in (b" " + text + b" ").translate(ALL_SPACES))
+            whole = text is not None and (not self.cuts or b"  " in (b" " + text + b" ").translate(ALL_SPACES) or any(s in text for s in self.special))
             if text == b"":
                 whole = False
             if run and (text is None or whole or size >= SHARD_BYTES):

@@ -173,7 +173,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     wavelet.write_token_files(documents(spark, rows), str(tmp_path / "t"), definition)
     got = wavelet.read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
     plain, start = Tokenizer.from_str(definition), 0
-    plain.encode_special_tokens = True
     for (doc_id, text), r in zip(sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0)), got, strict=True):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(r) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
