@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosslift.llm.hashing import BASE, stretch_hashes
+from crosslift.llm.tables import stored
 
 SHARD_BYTES = 4_000_000
 BENCHMARK_BLOCK_BYTES = 16_000_000  # text of the benchmark items that tasks hold at a time
@@ -235,4 +236,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of `docs` whose text holds no benchmark passage; a null doc_id is kept only if no null one is affected."""
     bad = contamination(docs, benchmark, window).where("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
+    # Stored, its size is known, so that the texts are shuffled only where very many go.
+    bad = stored(bad, "benchmark-affected")
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_bad_id"]), "left_anti")

@@ -2,12 +2,13 @@
 
 Two classifiers see different views of a document: its text, and its metadata (source,
 language, stated length). Both start from the same labelled documents. In each round, either
-labels the unlabelled documents it is sure about, and the other learns from them. At the end
-both are calibrated on labelled documents held back for that, and a document's score is the
-calibrated combination of the two.
+labels all unlabelled documents that it is sure about, and the other learns from them. At the
+end both are calibrated on labelled documents held back for that, and a document's score is
+the calibrated combination of the two.
 
-The classifiers are logistic regressions on a few dozen numbers per document. They are
-fitted on samples of bounded size; all documents are then scored where they lie.
+The classifiers are logistic regressions on a few numbers per document, which are taken from
+the text once. A round is one pass over these: each task sums up what its documents
+contribute to the next step of Newton's method, so no sample stands for the unlabelled ones.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosslift.llm.tables import stored
+
 GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b"\t\r\x0b\x0c", b".,", b"!?", b"|", b"#$%&*+=~^@", b"<>/\\{}[]()_`", b":;-\"'"]
 GROUP_OF = np.zeros((256, len(GROUPS) + 1))
 for _i, _group in enumerate(GROUPS):
     GROUP_OF[list(_group), _i] = 1
 GROUP_OF[128:, len(GROUPS)] = 1
-METADATA_SLOTS = 24
 
 
 def text_view(text: bytes | None) -> list[float]:
@@ -43,14 +45,32 @@ def text_view(text: bytes | None) -> list[float]:
     return [*np.sqrt(shares).tolist(), *rest, packed * math.log1p(n), len(set(words)) / n_words * math.log1p(n)]
 
 
-def metadata_view(source: str | None, lang: str | None, n_chars: int | None) -> list[float]:
-    """Source and language in hashed slots, and the stated length."""
-    out = [0.0] * (2 * METADATA_SLOTS + 2)
-    out[zlib.crc32((source or "").encode()) % METADATA_SLOTS] = 1.0
-    out[METADATA_SLOTS + zlib.crc32((lang or "").encode()) % METADATA_SLOTS] = 1.0
-    size = math.log1p(max(0, n_chars or 0))
-    out[-2:] = [size / 10, (size / 10) ** 2]
-    return out
+@dataclass
+class Metadata:
+    """The metadata view: how good labelled documents of the same source and language are, and the stated length.
+
+    There are never more sources and languages here than labelled documents.
+    """
+
+    odds: dict[tuple[str, str | None], list[int]] = field(default_factory=dict)  # (column, value): good and bad ones
+
+    def learn(self, sources: list, langs: list, labels: np.ndarray) -> Metadata:
+        for column, values in (("source", sources), ("lang", langs)):
+            for value, label in zip(values, labels.tolist(), strict=True):
+                self.odds.setdefault((column, value), [0, 0])[label != 1] += 1
+        return self
+
+    def view(self, sources: list, langs: list, n_chars: list, own: np.ndarray | None = None) -> np.ndarray:
+        """Four numbers per document. `own` are labels that were learned from, and then don't count for their own document."""
+        out = np.zeros((len(sources), 4))
+        for i, (column, values) in enumerate((("source", sources), ("lang", langs))):
+            counts = np.array([self.odds.get((column, v), (0, 0)) for v in values], float).reshape(-1, 2)
+            if own is not None:
+                counts[np.arange(len(own)), (own != 1).astype(int)] -= 1
+            out[:, i] = np.log((counts[:, 0] + 0.5) / (counts[:, 1] + 0.5))
+        size = np.log1p(np.maximum(0, np.array([n or 0 for n in n_chars], float)))
+        out[:, 2], out[:, 3] = size / 10, (size / 10) ** 2
+        return out
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -68,18 +88,26 @@ class Logistic:
 
     def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 30) -> Logistic:
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-9
-        z = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
-        ridge = np.full(z.shape[1], self.penalty)
-        ridge[-1] = 1e-6
-        self.weights = np.zeros(z.shape[1])
+        self.weights = np.zeros(x.shape[1] + 1)
         for _ in range(steps):
-            p = _sigmoid(z @ self.weights)
-            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge + 1e-9), z.T @ (y - p) - ridge * self.weights)
-            self.weights += step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
-            if np.abs(step).max() < 1e-6:
+            if self.step(self.sums(x, y)) < 1e-6:
                 break
         return self
 
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """What rows contribute to a step: gradient and second derivatives, one row of a matrix each. Sums of rows add up."""
+        z = np.column_stack([(x - self.mean) / self.scale, np.ones(len(x))])
+        p = _sigmoid(z @ self.weights)
+        return np.vstack([z.T @ (y - p), (z * (p * (1 - p))[:, None]).T @ z])
+
+    def step(self, sums: np.ndarray) -> float:
+        """One step of Newton's method; returns its size."""
+        ridge = np.full(len(self.weights), self.penalty)
+        ridge[-1] = 1e-6
+        step = np.linalg.solve(sums[1:] + np.diag(ridge + 1e-9), sums[0] - ridge * self.weights)
+        self.weights = self.weights + step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        return float(np.abs(step).max())
+
     def logit(self, x: np.ndarray) -> np.ndarray:
         return np.clip(((x - self.mean) / self.scale) @ self.weights[:-1] + self.weights[-1], -15, 15)
 
@@ -88,80 +116,97 @@ class Logistic:
 class CoTrained:
     """The two views' classifiers and the calibrated combination of them."""
 
-    text: Logistic
-    metadata: Logistic
-    both: Logistic
-
-    def score(self, text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
-        """Probability that each document is good."""
-        return _sigmoid(self.both.logit(np.column_stack([self.text.logit(text), self.metadata.logit(metadata)])))
-
+    metadata: Metadata
+    models: tuple[Logistic, Logistic]
+    both: Logistic = field(default_factory=Logistic)
 
-def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 5, sure: float = 0.98, per_round: int = 500) -> CoTrained:
-    """Fits both views. `label` is 1, 0 or NaN for unlabelled rows.
+    def logits(self, views: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return np.column_stack([m.logit(x) for m, x in zip(self.models, views, strict=True)])
 
-    Every fourth labelled row is held back from training, for the calibration. In a round a view
-    passes on at most `per_round` labels, the surest ones, and only those at least `sure`.
-    """
-    known, unknown = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
-    held, train = known[::4], np.setdiff1d(known, known[::4])
-    views = [text, metadata]
-    taught = [(train, label[train]), (train, label[train])]
-    for round_no in range(rounds + 1):
-        models = [Logistic().fit(x[rows], y) for x, (rows, y) in zip(views, taught, strict=True)]
-        if round_no == rounds or not len(unknown):
-            break
-        for i, model in enumerate(models):
-            p = _sigmoid(model.logit(views[i][unknown]))
-            best = np.argsort(-np.abs(p - 0.5), kind="stable")[:per_round]
-            best = best[np.maximum(p[best], 1 - p[best]) >= sure]
-            rows, y = taught[1 - i]
-            new = ~np.isin(unknown[best], rows)
-            taught[1 - i] = np.append(rows, unknown[best][new]), np.append(y, np.round(p[best][new]))
-    pair = np.column_stack([m.logit(x[held]) for m, x in zip(models, views, strict=True)])
-    return CoTrained(*models, Logistic().fit(pair, label[held]))
+    def views(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Both views of the rows of a batch that has VIEW_COLUMNS."""
+        text = batch.column("text_view").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        return text, self.metadata.view(*(batch.column(c).to_pylist() for c in VIEW_COLUMNS[1:]))
 
 
-VIEW_COLUMNS = ("text", "source", "lang", "n_chars")
+VIEW_COLUMNS = ("text_view", "source", "lang", "n_chars")
+VIEW_SCHEMA = "text_view array<double>, source string, lang string, n_chars long"
 
 
-def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Both views of the rows of a batch that has VIEW_COLUMNS."""
-    text = np.array([text_view(x.as_py()) for x in batch.column("text")])
-    meta = [metadata_view(*x) for x in zip(*(batch.column(c).to_pylist() for c in VIEW_COLUMNS[1:]), strict=True)]
-    return text, np.array(meta)
+def document_views(docs: DataFrame) -> DataFrame:
+    """doc_id and VIEW_COLUMNS of every document, stored."""
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(VIEW_SCHEMA).fields])
 
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pa.array([text_view(x.as_py()) for x in batch.column(1)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), text, *batch.columns[2:]], schema.names)
 
-def _with_views(docs: DataFrame, *others) -> DataFrame:
-    return docs.select(*others, F.col("text").cast("binary").alias("text"), *(F.col(c).cast(t) for c, t in (("source", "string"), ("lang", "string"), ("n_chars", "long"))))
+    others = [F.col(c).cast(t).alias(c) for c, t in (("source", "string"), ("lang", "string"), ("n_chars", "long"))]
+    return stored(docs.select("doc_id", F.col("text").cast("binary"), *others).mapInArrow(look, schema), "quality-views")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_unlabelled: int = 10_000, **options) -> CoTrained | None:
-    """Co-trains on up to `max_labelled` labelled and `max_unlabelled` other documents.
+def _taught(views: DataFrame, model: CoTrained, sure: float) -> list[tuple[int, np.ndarray]]:
+    """For each view: how many documents the other one is sure about, and the sums of these for the next step."""
+    sizes = [len(m.weights) for m in model.models]
 
-    `labels` has doc_id and quality (1 good, 0 bad; null is no label). The samples are the
-    documents whose ids hash lowest. Returns None when the labels are not of both kinds.
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(1 + n * (n + 1) for n in sizes))
+        for batch in batches:
+            if batch.num_rows:
+                both = model.views(batch)
+                p = _sigmoid(model.logits(both))
+                parts = []
+                for i, own in enumerate(model.models):
+                    other = p[:, 1 - i]
+                    told = np.maximum(other, 1 - other) >= sure
+                    parts += [[told.sum()], own.sums(both[i][told], np.round(other[told])).ravel()]
+                total += np.concatenate(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "sum"])
+
+    # A few hundred numbers, whatever the number of documents.
+    sums = views.select(*VIEW_COLUMNS).mapInArrow(teach, "place long, sum double").groupBy("place").agg(F.sum("sum").alias("sum"))
+    flat = np.zeros(sum(1 + n * (n + 1) for n in sizes))
+    for row in sums.collect():
+        flat[row["place"]] = row["sum"]
+    cut = 1 + sizes[0] * (sizes[0] + 1)
+    return [(int(part[0]), part[1:].reshape(-1, n)) for part, n in zip((flat[:cut], flat[cut:]), sizes, strict=True)]
+
+
+def fit_quality(views: DataFrame, labels: DataFrame, max_labelled: int = 20_000, rounds: int = 5, sure: float = 0.98) -> CoTrained | None:
+    """Co-trains on up to `max_labelled` labelled and all other documents.
+
+    `views` come from document_views(); `labels` has doc_id and quality (1 good, 0 bad; null is
+    no label). The labelled sample are the documents whose ids hash lowest; every fourth is held
+    back for the calibration. In a round a view passes on all labels that are at least `sure`;
+    together they weigh as much as the given ones. Returns None when the labels are not of both
+    kinds.
     """
     order = F.xxhash64("doc_id", F.lit(7))
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    labelled = ids.join(known, "doc_id").orderBy(order, "doc_id").limit(max_labelled)
-    others = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(max_unlabelled).withColumn("label", F.lit(None).cast("double"))
-    chosen = labelled.union(others)
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                text, meta = _views(batch)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(text)), pa.array(list(meta))], ["key", "label", "text", "meta"])
-
-    # The samples are bounded by the two arguments, so sending their ids to all tasks is safe.
-    rows = _with_views(docs, "doc_id").join(F.broadcast(chosen), "doc_id").select(order.alias("key"), "label", *VIEW_COLUMNS)
-    seen = rows.mapInArrow(look, "key long, label double, text array<double>, meta array<double>").toPandas()
-    seen = seen.sort_values(["key", "label"], ignore_index=True)
-    if seen["label"].nunique() < 2 or seen["label"].dropna()[::4].nunique() < 2:
+    ids = views.select("doc_id").where("doc_id is not null").distinct()
+    chosen = stored(ids.join(known, "doc_id").orderBy(order, "doc_id").limit(max_labelled), "quality-labelled")
+    # The sample is bounded, so sending it to all tasks and to the driver is safe.
+    seen = views.join(F.broadcast(chosen), "doc_id").select(order.alias("key"), "label", *VIEW_COLUMNS).toPandas()
+    seen = seen.sort_values(["key", "label", "n_chars"], ignore_index=True)
+    label = seen["label"].to_numpy(float)
+    held = np.arange(len(label)) % 4 == 0
+    if len(set(label[held])) < 2 or len(set(label[~held])) < 2:
         return None
-    return co_train(np.stack(seen["text"].to_list()), np.stack(seen["meta"].to_list()), seen["label"].to_numpy(float), **options)
+    text = np.stack(seen["text_view"].to_list())
+    others = [[None if x != x else x for x in seen[c]] for c in VIEW_COLUMNS[1:]]
+    sources, langs, _ = ([v for v, h in zip(c, held.tolist(), strict=True) if not h] for c in others)
+    metadata = Metadata().learn(sources, langs, label[~held])
+    meta = metadata.view(*others)
+    meta[~held] = metadata.view(*([v for v, h in zip(c, held.tolist(), strict=True) if not h] for c in others), label[~held])
+    given = [(x[~held], label[~held]) for x in (text, meta)]
+    model = CoTrained(metadata, tuple(Logistic().fit(*rows) for rows in given))
+    rest = views.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    for _ in range(rounds):
+        for own, rows, (n, sums) in zip(model.models, given, _taught(rest, model, sure), strict=True):
+            own.step(own.sums(*rows) + (sums * min(1.0, len(rows[1]) / n) if n else 0))
+    model.both.fit(model.logits((text[held], meta[held])), label[held])
+    return model
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
@@ -172,22 +217,24 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, *
     the document is good) and kept (score at least `threshold`). Without labels of both
     kinds nothing can be learned: every score is 1 and all documents are kept.
     """
-    model = fit_quality(docs, labels, **options)
+    views = document_views(docs)
+    model = fit_quality(views, labels, **options)
     schema = T.StructType([docs.schema["doc_id"], T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.ones(batch.num_rows)
             if model is not None and batch.num_rows:
-                found = model.score(*_views(batch))
+                found = _sigmoid(model.both.logit(model.logits(model.views(batch))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], schema.names)
 
-    scored = _with_views(docs, "doc_id").mapInArrow(score, schema)
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    return views.mapInArrow(score, schema).withColumn("kept", F.col("score") >= threshold)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
     """The rows of `docs` that `quality_scores` keeps; rows that share a doc_id stay or go together."""
     scores = quality_scores(docs, labels, threshold, **options)
     bad = scores.groupBy(F.col("doc_id").alias("_scored_id")).agg(F.max("score").alias("_best")).where(F.col("_best") < threshold)
+    # Stored, its size is known, so that the texts are shuffled only where very many go.
+    bad = stored(bad.select("_scored_id"), "quality-rejected")
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_scored_id"]), "left_anti")
