@@ -264,6 +264,24 @@ def test_revealing_words(spark):
     assert "[email]" in clean[0] and "zorbax" not in clean[0] and clean[10] == docs[3][1]
 
 
+def test_revealing_words_count_in_whole_documents(spark):
+    """A word far from the address, and in a document without it, is found; copies of one document prove nothing."""
+    docs = [(i, f"{prose(i, 90)} Zorbax {prose(i + 9, 90)} joe@x.example.com {prose(i + 5, 9)}") for i in range(3)]
+    docs += [(5, f"Only zorbax {prose(8, 20)}"), (None, "zorbax"), (None, "+1 555 010 9999")] + [(10 + i, prose(i, 3_000)) for i in range(40)]
+    docs += [(60 + i, f"Quuxly {prose(70, 50)} ann@x.example.com copy {i}") for i in range(3)]
+    rows = documents(spark, docs).withColumnRenamed("size", "row")
+    found = {}
+    for r in personal.find_personal_data(rows).collect():
+        found.setdefault(r.doc_id, []).append(r.spans)
+    for i, text in docs:
+        if i is not None:
+            terms = [text[int(a) : int(b)].lower() for k, a, b in (s.split(":") for s in found[i][0].split(",") if s) if k == "term"]
+            assert terms == ["zorbax"] * text.lower().count("zorbax")
+    assert sorted(found[None]) == ["phone:0:15", "term:0:6"]
+    assert {r.text for r in personal.without_personal_data(rows).where("doc_id is null").collect()} == {"", "[phone]"}
+    assert personal.find_personal_data(rows.limit(0)).count() == 0
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((60, 32))
