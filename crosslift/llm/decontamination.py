@@ -78,13 +78,13 @@ class BenchmarkSuffixes:
         self.window = window
         hashed = [(name, word_hashes(text)[0]) for name, text in items]
         self.words = Members(np.concatenate([h for _, h in hashed] or [np.zeros(0, np.uint64)]))
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        owners: dict[tuple[int, ...], dict[str, set[int]]] = defaultdict(lambda: defaultdict(set))
         for name, hashes in hashed:
             codes = (np.searchsorted(self.words.values, hashes) + 1).tolist()
             for i in range(max(len(codes) - window, 0) + 1 if codes else 0):
-                owners[tuple(codes[i : i + window])].add(name)
+                owners[tuple(codes[i : i + window])][name].add(i)
         self.suffixes = sorted(owners)
-        self.owners = [sorted(owners[s]) for s in self.suffixes]
+        self.owners = [sorted(owners[s].items()) for s in self.suffixes]  # items, and where the suffix stands in each
         self.lengths = np.array([len(s) for s in self.suffixes], np.int64)
         low, high = np.zeros((2, len(self.suffixes), window), np.int64)
         high += 0xFFFFFFFF
@@ -135,17 +135,20 @@ def shard_matches(texts: list[bytes], suffixes: BenchmarkSuffixes) -> tuple[list
     position, which = suffixes.matches(codes)
     owner = np.searchsorted(first_code, position, "right") - 1
     found: dict[int, list[tuple[str, int, int]]] = defaultdict(list)
-    last: dict[tuple[int, str], tuple[int, int]] = {}  # first word and end of the stretch being joined
+    # Of the stretch being joined: its first word, the start of its last suffix, its end, and how far ahead of the text it may stand in the item.
+    last: dict[tuple[int, str], tuple[int, int, int, set[int]]] = {}
     for i in np.argsort(position, kind="stable").tolist():
         text, begin = int(owner[i]), int(position[i] - first_code[owner[i]])
         end = begin + int(suffixes.lengths[which[i]])
-        for item in suffixes.owners[which[i]]:
-            since, until = last.get((text, item), (begin, begin))
-            if begin > until - suffixes.lengths[which[i]] + 1 and until > since:
-                found[text].append((item, since, until - since))
-                since = begin
-            last[text, item] = since, max(end, until)
-    for (text, item), (since, until) in last.items():
+        for item, places in suffixes.owners[which[i]]:
+            since, before, until, ahead = last.get((text, item), (0, -2, 0, set()))
+            goes_on = {a for a in ahead if a + begin in places} if begin == before + 1 else set()
+            if not goes_on:
+                if until:
+                    found[text].append((item, since, until - since))
+                since, goes_on = begin, {p - begin for p in places}
+            last[text, item] = since, begin, end, goes_on
+    for (text, item), (since, _, until, _) in last.items():
         found[text].append((item, since, until - since))
     return np.diff(first).tolist(), found
 

@@ -71,6 +71,29 @@ def test_benchmark_passages(spark, monkeypatch):
     assert sorted(r.doc_id for r in decontamination.without_contaminated(documents(spark, docs), benchmark).collect()) == [2, 4]
 
 
+def test_benchmark_matches_are_verbatim(spark):
+    """Against plain search: the hits, and passages that the item holds word for word and that no further word extends."""
+    draw, window = random.Random(9), 3
+    items = {str(i): draw.choices("abcd", k=draw.choice([0, 1, 2, 5, 12, 30])) for i in range(12)}
+    docs = {i: draw.choices("abcde", k=draw.randrange(40)) for i in range(60)}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id string, text string")
+    got = decontamination.contamination(documents(spark, [(i, " ".join(w)) for i, w in docs.items()]), benchmark, window).collect()
+    for r in got:
+        words, hit, owners = docs[r.doc_id], set(), set()
+        for name, item in items.items():
+            size = min(window, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else set()
+            places = [i for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in windows]
+            hit |= {i + k for i in places for k in range(size)}
+            owners |= {name} if places else set()
+            own, text = [m for m in r.matches if m.item_id == name], f" {' '.join(item)} "
+            assert {i for m in own for i in range(m.word, m.word + m.n_words)} == {i + k for i in places for k in range(size)}
+            for m in own:
+                assert f" {' '.join(words[m.word : m.word + m.n_words])} " in text
+                assert m.word + m.n_words == len(words) or f" {' '.join(words[m.word : m.word + m.n_words + 1])} " not in text
+        assert (r.n_words, r.n_hit, r.n_items) == (len(words), len(hit), len(owners))
+
+
 def test_article_text():
     page = """<html><head><title>t</title><script>"</p><article>no"</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>Fish &amp; chips</h1><p>One <b>tw</b>o<br>three<p>four <a href=x>link</a>
