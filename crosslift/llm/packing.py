@@ -24,7 +24,7 @@ from crosslift.llm.words import marks, numbered_words
 
 ENCODED_BYTES = 4_000_000  # text encoded at a time
 OPEN_TOKENS = 8_000_000  # tokens in open windows before a task closes them all
-WORDS_KNOWN = 2_000_000  # distinct words whose ids a task remembers
+WORDS_KNOWN = 1_000_000  # distinct words whose ids a worker remembers, about 150 MB
 WORDS_AT_ONCE = 200
 PIECES_AT_ONCE = 4_000
 FAR = np.iinfo(np.int64).max
@@ -214,7 +214,8 @@ def packed(docs: DataFrame, definition: str, window: int = 2048, end: int = 1) -
     stand in one that is still open at the end. A null or empty text has the end id alone; rows
     that repeat a doc_id are packed each by itself.
     """
-    encoder = WordEncoder(definition, end)
+    # A broadcast lives as long as a Python worker, so the words known serve its later tasks too.
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(definition, end))
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def rows(packer: Packer, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -232,7 +233,7 @@ def packed(docs: DataFrame, definition: str, window: int = 2048, end: int = 1) -
         for batch in batches:
             kind = batch.column(0).type
             for keys, texts in _portions(batch):
-                for key, ids in zip(keys, encoder.encode(texts), strict=True):
+                for key, ids in zip(keys, encoder.value.encode(texts), strict=True):
                     packer.place((key, len(ids)), ids)
                 yield from rows(packer, kind)
         packer.close()
