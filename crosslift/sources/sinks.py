@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a committed dataset."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

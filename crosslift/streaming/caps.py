@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosslift.sources.sinks import path_exists
-from crosslift.streaming.sends import start_batches, write_batch
+from crosslift.streaming.batches import read_batches, write_batch
+from crosslift.streaming.sends import start_batches
 
 MESSAGE = ["customer_id", "send_date", "message_id"]
 MESSAGE_SCHEMA = "customer_id bigint, send_date date, message_id string"
@@ -22,6 +22,10 @@ DAYS = 7
 LATENESS = dt.timedelta(days=60)
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MESSAGE).agg(F.max("batch_id").alias("batch_id"))
+
+
 def start_contact_watch(
     sends: DataFrame, messages_path: str, checkpoint: str,
     *, lateness: dt.timedelta = LATENESS, success_status: str = "SENT", available_now: bool = False,
@@ -39,7 +43,7 @@ def start_contact_watch(
     )
     return start_batches(
         new.select(*MESSAGE), "contact_watch", checkpoint,
-        lambda batch, batch_id: write_batch(batch, messages_path, batch_id), available_now,
+        lambda batch, batch_id: write_batch(batch, messages_path, batch_id, _merged), available_now,
     )
 
 
@@ -48,8 +52,8 @@ def contact_cap_alerts(spark: SparkSession, messages_path: str, cap: int = 3) ->
 
     A message counts once in each window, also if it was logged under several days.
     """
-    stored = path_exists(spark, messages_path)
-    rows = spark.read.parquet(messages_path).select(*MESSAGE) if stored else spark.createDataFrame([], MESSAGE_SCHEMA)
+    stored = read_batches(spark, messages_path)
+    rows = spark.createDataFrame([], MESSAGE_SCHEMA) if stored is None else stored.select(*MESSAGE)
     # A message counts from each of its days on until its next one, or for seven days.
     next_day = F.lead("send_date").over(Window.partitionBy("customer_id", "message_id").orderBy("send_date"))
     spans = rows.distinct().select("customer_id", "send_date", F.least(F.coalesce(F.datediff(next_day, "send_date"), F.lit(DAYS)), F.lit(DAYS)).alias("_days"))

@@ -30,7 +30,7 @@ from crosslift.config import StudyConfig
 from crosslift.functions.columns import delivered, in_window
 from crosslift.operators.ingest import latest_per_key, read_send_log, upsert_send_log
 from crosslift.sources.schemas import SENDS_SCHEMA
-from crosslift.sources.sinks import overwrite_partitions, path_exists
+from crosslift.streaming.batches import read_batches, write_batch
 
 EXPOSURE_GROUP = ["customer_id", "campaign_id"]
 DAILY_GROUP = ["send_date", "campaign_id", "customer_id"]
@@ -63,10 +63,6 @@ def start_batches(stream: DataFrame, name: str, checkpoint: str, handle, availab
     return writer.start()
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
-
-
 # --- message table -----------------------------------------------------------------------
 
 
@@ -100,6 +96,10 @@ def exposure_updates(stream: DataFrame, cfg: StudyConfig) -> DataFrame:
     )
 
 
+def _latest_exposures(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, EXPOSURE_GROUP, order="batch_id")
+
+
 def start_exposure_tracker(
     stream: DataFrame, cfg: StudyConfig, state_path: str, checkpoint: str, *, available_now: bool = False
 ) -> StreamingQuery:
@@ -108,7 +108,7 @@ def start_exposure_tracker(
         updates,
         "exposure_tracker",
         checkpoint,
-        lambda batch, batch_id: write_batch(batch, state_path, batch_id),
+        lambda batch, batch_id: write_batch(batch, state_path, batch_id, _latest_exposures),
         available_now,
         output_mode="update",
     )
@@ -117,10 +117,10 @@ def start_exposure_tracker(
 def tracked_exposures(spark: SparkSession, state_path: str) -> DataFrame:
     """One row per exposed customer from the latest value of each (customer, campaign)."""
     cols = ["customer_id", "first_sent_date", "last_sent_date", "delivered_sends", "campaigns"]
-    if not path_exists(spark, state_path):
+    rows = read_batches(spark, state_path)
+    if rows is None:
         return spark.createDataFrame([], "customer_id bigint, first_sent_date date, last_sent_date date, delivered_sends bigint, campaigns bigint")
-    current = latest_per_key(spark.read.parquet(state_path), EXPOSURE_GROUP, order="batch_id")
-    return current.groupBy("customer_id").agg(
+    return _latest_exposures(rows).groupBy("customer_id").agg(
         F.min("first_sent_date").alias("first_sent_date"),
         F.max("last_sent_date").alias("last_sent_date"),
         F.sum("delivered_sends").cast("bigint").alias("delivered_sends"),
@@ -144,28 +144,29 @@ def daily_partials(batch: DataFrame, success_status: str = "SENT", failed_status
     )
 
 
+def _summed(partials: DataFrame) -> DataFrame:
+    counts = [F.sum(c).alias(c) for c in ("attempts", "delivered", "failed")]
+    return partials.groupBy(*DAILY_GROUP).agg(*counts, F.max("batch_id").alias("batch_id"))
+
+
 def start_daily_send_counts(stream: DataFrame, partials_path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
     return start_batches(
         stream,
         "daily_send_counts",
         checkpoint,
-        lambda batch, batch_id: write_batch(daily_partials(batch), partials_path, batch_id),
+        lambda batch, batch_id: write_batch(daily_partials(batch), partials_path, batch_id, _summed),
         available_now,
     )
 
 
 def daily_send_counts(spark: SparkSession, partials_path: str) -> DataFrame:
     """Per (send_date, campaign_id): attempts, delivered, failed and distinct recipients."""
-    if not path_exists(spark, partials_path):
+    partials = read_batches(spark, partials_path)
+    if partials is None:
         return spark.createDataFrame(
             [], "send_date date, campaign_id string, attempts bigint, delivered bigint, failed bigint, distinct_recipients bigint"
         )
-    per_recipient = (
-        spark.read.parquet(partials_path)
-        .groupBy(*DAILY_GROUP)
-        .agg(*[F.sum(c).alias(c) for c in ("attempts", "delivered", "failed")])
-    )
-    return per_recipient.groupBy("send_date", "campaign_id").agg(
+    return _summed(partials).groupBy("send_date", "campaign_id").agg(
         F.sum("attempts").cast("bigint").alias("attempts"),
         F.sum("delivered").cast("bigint").alias("delivered"),
         F.sum("failed").cast("bigint").alias("failed"),

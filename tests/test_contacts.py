@@ -14,7 +14,7 @@ from crosslift.operators.holdouts import pooled_holdout_effect
 from crosslift.operators.segments import delivered_exposures
 from crosslift.plans.study import study_marts
 from crosslift.sources.schemas import CAMPAIGNS_SCHEMA, HOLDOUTS_SCHEMA
-from crosslift.streaming import caps
+from crosslift.streaming import batches, caps
 from crosslift.streaming.sends import send_log_stream
 
 CFG = StudyConfig()
@@ -88,7 +88,8 @@ def test_bursts(spark, log, hours):
     assert len(got) == len(want) and set(got) == want and (9, at, at + dt.timedelta(hours=hours), 2, 1) in want
 
 
-def test_contact_caps_across_batches_and_a_restart(spark, log, tmp_path):
+def test_contact_caps_across_batches_and_a_restart(spark, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
     landing, stored = str(tmp_path / "landing"), str(tmp_path / "messages")
     rows = sorted(log + log[::5] + [log[7] | {"send_date": log[7]["send_date"] + dt.timedelta(2)}], key=lambda r: r["loaded_at"])
     for i in range(0, len(rows), 90):

@@ -11,6 +11,7 @@ import golden
 from crosslift.config import StudyConfig
 from crosslift.operators.ingest import clean_send_log
 from crosslift.sources.schemas import HOLDOUTS_SCHEMA
+from crosslift.streaming import batches
 from crosslift.streaming import holdouts as H
 from crosslift.streaming import sends as S
 
@@ -53,8 +54,10 @@ LANDINGS = [
 ]
 
 
-@pytest.fixture()
-def run_dir(tmp_path):
+@pytest.fixture(params=[100, 2, 1], ids=lambda n: f"compacted every {n}")
+def run_dir(request, tmp_path, monkeypatch):
+    """Results are the same however often the stored batches are compacted."""
+    monkeypatch.setattr(batches, "COMPACT_EVERY", request.param)
     return str(tmp_path)
 
 
