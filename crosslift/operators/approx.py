@@ -1,13 +1,11 @@
-"""Cheap approximate answers in one pass: HyperLogLog++ distinct counts and
-Greenwald-Khanna quantiles, both built-in Spark aggregates that combine map-side and keep
-a fixed-size sketch per group however large the group is.
-
-Error targets: `REACH_RSD` keeps a per-campaign reach within 5 % and `INDEX_RSD` keeps the
-satisfied-customer count within 2 % with a wide margin (several standard errors). Spark
-sizes the sketch from the requested error: 0.0065 gives 2^15 registers (an actual
-standard error of about 0.6 %, so 2 % is about 3.3 of them); asking for 0.004 doubles the
-registers and the cost of every merge for no gain against the 2 % target.
-`QUANTILE_ACCURACY` bounds the rank error of a quantile by 1/accuracy of the rows.
+"""Cheap approximate answers in one pass: HyperLogLog distinct counts and Greenwald-Khanna
+quantiles, both built-in Spark aggregates that combine map-side and keep a fixed-size sketch
+per group however large the group is.
+
+Error targets: `REACH_RSD` keeps a per-campaign reach within 5 % and `INDEX_SKETCH` keeps the
+satisfied-customer count within 2 %, both with a wide margin: 2**15 cells have a standard
+error of about 0.6 %. `QUANTILE_ACCURACY` bounds the rank error of a quantile by 1/accuracy
+of the rows.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from crosslift.functions.columns import delivered
 from crosslift.operators.reports import ARM
 
 REACH_RSD = 0.01
-INDEX_RSD = 0.0065
+INDEX_SKETCH = 15
 QUANTILE_ACCURACY = 10_000
 
 
@@ -47,7 +45,7 @@ def approx_group_index(month: DataFrame, cfg: StudyConfig) -> DataFrame:
     months = month.filter(F.col("base_month").isin(cfg.pre_month, cfg.post_month))
     satisfied_id = F.when(F.col("satisfied_item_count") >= 1, F.col("customer_id"))
     out = months.groupBy(ARM, "base_month").agg(
-        F.approx_count_distinct(satisfied_id, INDEX_RSD).cast("double").alias("satisfied_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(satisfied_id, INDEX_SKETCH)), F.lit(0)).cast("double").alias("satisfied_customers"),
         F.sum("product_total_count").cast("bigint").alias("product_total_count"),
     )
     return out.withColumn(

@@ -134,3 +134,16 @@ def attrition_by_arm(features: DataFrame, sends: DataFrame, cfg: StudyConfig) ->
     )
     total = F.sum("customers").over(Window.partitionBy(ARM))
     return counts.select(ARM, "outcome", "customers", ratio(F.col("customers"), total).alias("share"), "mean_pre_items")
+
+
+def study_row_changes(earlier: DataFrame, later: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Customers whose row in the compare mart differs between two versions of it, or is only in one.
+
+    Both hold one row per customer. Two NULLs count as equal.
+    """
+    columns = [c for c in earlier.columns if c != "customer_id"]
+    rows = [df.select("customer_id", F.struct(*columns).alias(side)) for df, side in ((earlier, "earlier"), (later, "later"))]
+    both = rows[0].join(rows[1], "customer_id", "full").filter(~F.col("earlier").eqNullSafe(F.col("later")))
+    change = F.when(F.col("earlier").isNull(), "entered").when(F.col("later").isNull(), "left").otherwise("changed")
+    figures = [F.col(f"{side}.{c}").alias(f"{side}_{name}") for c, name in ((ARM, "arm"), ("satisfied_item_count_diff", "items_diff")) for side in ("earlier", "later")]
+    return both.select("customer_id", change.alias("change"), *figures)

@@ -26,6 +26,7 @@ from crosslift.operators.reports import group_summary as _group_summary
 from crosslift.operators.reports import item_contribution as _item_contribution
 from crosslift.operators.reports import sms_effect as _sms_effect
 from crosslift.operators.item_uplift import item_uplift_scores as _item_uplift_scores
+from crosslift.operators.item_uplift import next_campaign_audience as _next_campaign_audience
 from crosslift.operators.rule_sets import effect_by_rule_set as _effect_by_rule_set
 from crosslift.plans import study
 from crosslift.session import job_folder, run_folder
@@ -390,6 +391,18 @@ def effect_as_reported_on(spark: SparkSession, data_dir: str, dates: Sequence[dt
     return robustness.effect_as_reported_on(inp.features, inp.sends, inp.cfg, dates)
 
 
+def study_row_changes(spark: SparkSession, data_dir: str, earlier: dt.date = REPORT_DATES[0], later: dt.date = REPORT_DATES[-1]) -> DataFrame:
+    """Which customers' study rows differ between runs on two dates, each from the rows loaded before it."""
+    inp = _inputs(spark, data_dir)
+
+    def known_on(day: dt.date) -> DataFrame:
+        loaded = F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
+        features, sends = ingest.clean_feature_snapshots(inp.features.filter(loaded)), ingest.clean_send_log(inp.sends.filter(loaded))
+        return study.study_marts(features, sends, inp.cfg)["mart_cross_customer_compare"]
+
+    return robustness.study_row_changes(known_on(earlier), known_on(later), inp.cfg)
+
+
 def attrition_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inputs(spark, data_dir)
     return robustness.attrition_by_arm(inp.features, inp.sends, inp.cfg)
@@ -557,3 +570,15 @@ def matched_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     marts, inp = _marts(spark, data_dir)
     return _item_uplift_scores(marts["mart_cross_customer_month"], inp.cfg)
+
+
+def next_campaign_audience(spark: SparkSession, data_dir: str, target: str | None = None, share: float = 0.1, seed: int = 0) -> DataFrame:
+    """Decide whom the next campaign messages and store that as a table; a rerun replaces it."""
+    marts, inp = _marts(spark, data_dir)
+    snapshots = ingest.clean_feature_snapshots(inp.features)
+    latest = snapshots.agg(F.max("base_month")).first()[0]
+    holdout = holdouts.assign_campaign_holdout(snapshots, inp.cfg, share, seed)
+    audience = _next_campaign_audience(marts["mart_cross_customer_month"], snapshots.filter(F.col("base_month") == latest), holdout, inp.cfg)
+    path = f"{target or job_folder(spark, 'next-campaign', data_dir)}/audience"
+    write_table(audience, path, replace=True)
+    return read_table(spark, path)

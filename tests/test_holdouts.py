@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 import golden
 from crosslift.config import StudyConfig
 from crosslift.operators.holdouts import assign_campaign_holdout, holdout_effect
-from crosslift.operators.item_uplift import item_uplift_scores
+from crosslift.operators.ingest import clean_feature_snapshots
+from crosslift.operators.item_uplift import item_uplift_scores, next_campaign_audience
+from crosslift.operators.robustness import study_row_changes
 from crosslift.operators.segments import delivered_exposures
 from crosslift.plans.study import study_marts
+from crosslift.sources.readers import InputTables, read_features, read_sends
 from crosslift.sources.schemas import HOLDOUTS_SCHEMA
 
 CFG = StudyConfig()
@@ -91,3 +94,36 @@ def test_item_uplift_without_an_arm(spark):
     got = item_uplift_scores(made_up_months(spark, 1), CFG).filter("customer_id = 1").collect()
     assert [(r.uplift, r.p_if_messaged) for r in got] == [(None, None)] * 16
     assert {r.item_no: r.push_rank for r in got} == {i: i for i in range(1, 17)}
+
+
+def test_audience_takes_the_best_learned_item(spark, sf001):
+    """Customers whose latest row repeats their pre-month row get the uplifts the study learned for them."""
+    tables = InputTables.in_directory(sf001)
+    features, sends = clean_feature_snapshots(read_features(spark, tables.features)), read_sends(spark, tables.sends)
+    month = study_marts(features, sends, CFG)["mart_cross_customer_month"]
+    latest = features.filter(F.col("base_month") == CFG.pre_month).withColumn("base_month", F.lit("2027-01"))
+    holdout = assign_campaign_holdout(latest, CFG, 0.2)
+    new = golden.features(spark, [golden.snapshot(-1, "2027-01", set(range(1, 17))), golden.snapshot(-2, "2027-01", {1}, customer_grade="never seen")])
+    more = spark.createDataFrame([(-1, 0), (-2, 0)], "customer_id long, holdout_yn int")
+    audience = next_campaign_audience(month, latest.union(new), holdout.select("customer_id", "holdout_yn").union(more), CFG, 5)
+    got = {r.customer_id: r for r in audience.collect()}
+    assert len(got) == holdout.count() + 2 and (got[-1].decision, got[-1].item_no) == ("skip", None) and got[-2].item_no > 1
+    held_out = {r.customer_id for r in holdout.filter("holdout_yn = 1").collect()}
+    best = {r.customer_id: r for r in item_uplift_scores(month, CFG, 5).filter("push_rank = 1").collect()}
+    assert len(best) > 500 and set(best) <= set(got)
+    for c, r in best.items():
+        assert (got[c].item_no, got[c].expected_gain) == (r.item_no, pytest.approx(r.uplift))
+    for c, r in got.items():
+        assert r.decision == ("hold_out" if c in held_out else "message" if (r.expected_gain or 0) > 0 else "skip")
+
+
+def test_row_changes_between_two_versions(spark):
+    before = study_marts(golden.features(spark), golden.sends(spark), CFG)["mart_cross_customer_compare"]
+    rows = [r for r in golden.feature_rows() if r["customer_id"] != 6]
+    rows = [r | {"tenure_months": 7} if r["customer_id"] == 7 and r["base_month"] == golden.PRE else r for r in rows]
+    rows += [golden.snapshot(20, m, {1}) for m in (golden.PRE, golden.POST)]
+    sends = [r for r in golden.send_rows() if r["customer_id"] != 1]
+    after = study_marts(golden.features(spark, rows), golden.sends(spark, sends), CFG)["mart_cross_customer_compare"]
+    got = {tuple(r) for r in study_row_changes(before, after, CFG).collect()}
+    assert got == {(1, "changed", 1, 0, 2, 2), (6, "left", 0, None, 0, None), (7, "changed", 0, 0, 0, 0), (20, "entered", None, 0, None, 0)}
+    assert study_row_changes(before, before, CFG).count() == 0
