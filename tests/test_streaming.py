@@ -9,11 +9,13 @@ import pytest
 
 import golden
 from crosslift.config import StudyConfig
-from crosslift.operators.ingest import clean_send_log
+from crosslift.operators.ingest import clean_feature_snapshots, clean_send_log
+from crosslift.plans.study import study_marts
 from crosslift.sources.schemas import HOLDOUTS_SCHEMA
 from crosslift.streaming import batches
 from crosslift.streaming import holdouts as H
 from crosslift.streaming import sends as S
+from crosslift.streaming import study_mart as M
 
 CFG = StudyConfig()
 T0 = dt.datetime(2026, 3, 1, 9, 0)
@@ -139,3 +141,25 @@ def test_breaches_across_restarts(spark, run_dir):
     got = {tuple(r) for r in H.holdout_breaches(spark, f"{run_dir}/breaches").collect()}
     first = dt.date(2026, 3, 1)
     assert got == {(2, "C1", 1, first, first), (1, "C1", 1, first, first), (4, "C2", 2, dt.date(2026, 1, 1), dt.date(2026, 3, 2))}
+
+
+def test_study_mart_equals_a_whole_run_after_every_batch(spark, tmp_path, monkeypatch):
+    """Snapshots are restated, a customer closes, and a message is withdrawn and moves to another customer."""
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
+    later = {"loaded_at": golden.LOADED + dt.timedelta(days=9)}
+    rows, sent = golden.feature_rows(), golden.send_rows()
+    before = [r for r in rows if r["base_month"] == golden.PRE]
+    restated = [r | later | {"customer_grade": "Z"} for r in before if r["customer_id"] == 1] + [r | later | {"is_closed_customer": 1} for r in before if r["customer_id"] == 2]
+    steps = [(before, []), ([], sent[:6]), ([r for r in rows if r["base_month"] != golden.PRE], sent[6:]), (restated, []),
+             ([], [sent[0] | later | {"send_status": "FAILED"}, sent[2] | later | {"customer_id": 6}, sent[3] | later | {"customer_id": None}])]
+    seen = [[], []]
+    for i, parts in enumerate(steps):
+        for own, part, name, make in zip(seen, parts, ("snapshots", "sends"), (golden.features, golden.sends), strict=True):
+            own += part
+            make(spark, part).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        features, sends = M.snapshot_stream(spark, str(tmp_path / "snapshots")), S.send_log_stream(spark, str(tmp_path / "sends"))
+        M.start_study_mart(features, sends, CFG, str(tmp_path / "mart"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+        whole = study_marts(clean_feature_snapshots(golden.features(spark, seen[0])), clean_send_log(golden.sends(spark, seen[1])), CFG)["mart_cross_customer_compare"]
+        got = M.current_compare_mart(spark, str(tmp_path / "mart"))
+        assert got.columns == whole.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect())) and (i < 2) == whole.isEmpty()
