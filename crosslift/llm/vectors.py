@@ -2,9 +2,10 @@
 
 A vector of length 1 is projected on random directions, and each projection is cut into
 steps of equal width. Vectors that agree on all the steps of one table share a bucket there,
-and the members of a bucket are compared exactly. With the default tables, a pair at cosine
-0.93 shares a bucket in at least one of them with a probability of 0.999, and closer pairs
-more surely still.
+and the members of a bucket are compared exactly. There are so many tables that a pair at the
+least cosine shares a bucket in at least one of them with a probability of 0.999, and closer
+pairs more surely still. The more vectors there are, the more projections a table has, so that
+a vector meets about as many unrelated ones in a bucket at any size.
 
 A pair is counted in the first table that brings it together, so links are summed up where
 they are found and pairs are never written out. Buckets with many members are dealt out as
@@ -13,6 +14,7 @@ pairs of blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,10 @@ from crosslift.llm.components import local_roots, smallest_members
 from crosslift.llm.hashing import BASE
 from crosslift.llm.tables import stored
 
-TABLES, PROJECTIONS, WIDTH = 32, 10, 2.0
+WIDTH = 2.0
+LEAST_PROJECTIONS = 10
+CHANCE_MEETINGS = 75  # unrelated vectors that one meets in a table
+MISSED = 0.001  # share of pairs at the least cosine that no table brings together
 BLOCK_ROWS = 1000
 CELL_ROWS = 20_000  # small buckets that one call compares together
 
@@ -35,7 +40,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
-def buckets(units: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _agreement(cosine: float) -> float:
+    """Probability that two vectors at this cosine fall into the same step of a projection."""
+    r = WIDTH / math.sqrt(2 - 2 * cosine)
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
+
+
+def table_sizes(rows: int, min_cosine: float) -> tuple[int, int]:
+    """(tables, projections in each) for so many vectors."""
+    needed = math.log(max(1, rows) / CHANCE_MEETINGS) / -math.log(_agreement(0.0))
+    projections = max(LEAST_PROJECTIONS, math.ceil(needed))
+    return math.ceil(math.log(MISSED) / math.log1p(-(_agreement(min(min_cosine, 0.9999)) ** projections))), projections
+
+
+def buckets(units: np.ndarray, labels: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """The bucket of every row in every table.
 
     Vectors and directions are rounded to whole multiples of small powers of two. Their
@@ -43,12 +61,12 @@ def buckets(units: np.ndarray, labels: np.ndarray) -> np.ndarray:
     whatever other rows they are computed.
     """
     rng = np.random.default_rng(42)
-    directions = np.round(rng.standard_normal((units.shape[1], TABLES * PROJECTIONS)) * (1 << 12))
-    offsets = np.floor(rng.random(TABLES * PROJECTIONS) * WIDTH * (1 << 32))
+    directions = np.round(rng.standard_normal((units.shape[1], tables * projections)) * (1 << 12))
+    offsets = np.floor(rng.random(tables * projections) * WIDTH * (1 << 32))
     steps = np.floor((np.round(units * (1 << 20)) @ directions + offsets) / (WIDTH * (1 << 32))).astype(np.int64)
-    out = np.broadcast_to(labels.astype(np.int64).view(np.uint64)[:, None] + np.arange(TABLES, dtype=np.uint64), (len(units), TABLES)).copy()
-    for i in range(PROJECTIONS):
-        out = (out ^ (out >> np.uint64(31))) * np.uint64(BASE) + steps[:, i::PROJECTIONS].view(np.uint64)
+    out = np.broadcast_to(labels.astype(np.int64).view(np.uint64)[:, None] + np.arange(tables, dtype=np.uint64), (len(units), tables)).copy()
+    for i in range(projections):
+        out = (out ^ (out >> np.uint64(31))) * np.uint64(BASE) + steps[:, i::projections].view(np.uint64)
     return ((out ^ (out >> np.uint64(31))) * np.uint64(BASE)).view(np.int64)
 
 
@@ -61,7 +79,7 @@ def _unpack(values: pd.Series, kind: str) -> Iterator[tuple[np.ndarray, np.ndarr
         yield at, unit(flat.reshape(len(at), -1))
 
 
-def _compare(rows: pd.DataFrame, kind: str, min_cosine: float) -> Iterator[pd.DataFrame]:
+def _compare(rows: pd.DataFrame, kind: str, min_cosine: float, sizes: tuple[int, int]) -> Iterator[pd.DataFrame]:
     """Links among rows of the same bucket: per linked row its root and its newly found links."""
     for at, units in _unpack(rows["vector"], kind):
         part = rows.iloc[at]
@@ -85,7 +103,7 @@ def _compare(rows: pd.DataFrame, kind: str, min_cosine: float) -> Iterator[pd.Da
                 a = a[np.einsum("ij,ij->i", units[a], units[a + apart]) >= min_cosine]
                 if len(a):
                     if not own.shape[1]:
-                        own = buckets(units, label)
+                        own = buckets(units, label, *sizes)
                     new = a[(own[a] == own[a + apart]).argmax(axis=1) == table[a]]
                     np.add.at(found, new, copies[new + apart])
                     np.add.at(found, new + apart, copies[new])
@@ -115,14 +133,17 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     classes = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
 
+    n_classes = classes.count()
+    sizes = table_sizes(n_classes, min_cosine)
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             packed = pd.Series([np.asarray(x, kind).tobytes() for x in batch["embedding"]], dtype=object)
             for at, units in _unpack(packed, kind) if len(packed) else ():
                 label = batch["label"].to_numpy()[at]
                 each = pd.DataFrame({"node": batch["node"].to_numpy()[at], "label": label, "copies": batch["copies"].to_numpy()[at], "vector": packed.to_numpy()[at]})
-                each = each.loc[each.index.repeat(TABLES)]
-                yield each.assign(bucket=buckets(units, label).ravel(), table_no=np.tile(np.arange(TABLES), len(at)))
+                each = each.loc[each.index.repeat(sizes[0])]
+                yield each.assign(bucket=buckets(units, label, *sizes).ravel(), table_no=np.tile(np.arange(sizes[0]), len(at)))
 
     hashed = classes.select("node", F.xxhash64("label").alias("label"), "copies", "embedding")
     placed = hashed.mapInPandas(place, "node long, label long, copies long, vector binary, bucket long, table_no long")
@@ -131,12 +152,12 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     dealt = placed.join(large, "bucket", "left")
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    cells = max(1, classes.count() * TABLES // CELL_ROWS)
+    cells = max(1, n_classes * sizes[0] // CELL_ROWS)
     alone = F.xxhash64("bucket", F.greatest("block", "other"), F.least("block", "other"))
     cell = F.when(F.col("blocks").isNull(), F.pmod("bucket", F.lit(cells))).otherwise(alone)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([pd.DataFrame({"a": [], "b": [], "n": []}, dtype=np.int64), *_compare(group, kind, min_cosine)])
+        return pd.concat([pd.DataFrame({"a": [], "b": [], "n": []}, dtype=np.int64), *_compare(group, kind, min_cosine, sizes)])
 
     found = stored(dealt.withColumn("cell", cell).drop("blocks").groupBy("cell").applyInPandas(compare, "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

@@ -320,6 +320,22 @@ def test_linked_vectors(spark):
     assert all((got[r[0]].n_links, got[r[0]].component_id, got[r[0]].kept) == (0, r[0], True) for r in odd)
 
 
+def test_tables_grow_with_the_vectors():
+    """Pairs at the threshold meet in some table; unrelated ones meet ever more rarely as there are more vectors."""
+    rng = np.random.default_rng(2)
+    a, b = (vectors.unit(rng.standard_normal((4_000, 24))) for _ in range(2))
+    across = vectors.unit(b - a * (a * b).sum(1, keepdims=True))
+    near = 0.93 * a + np.sqrt(1 - 0.93**2) * across
+    shares, label = [], np.zeros(len(a), np.int64)
+    assert vectors.table_sizes(1_000, 0.93) == vectors.table_sizes(50_000, 0.93) == (32, 10)
+    for rows in (50_000, 5_000_000):
+        sizes = vectors.table_sizes(rows, 0.93)
+        own, other, far = (vectors.buckets(x, label, *sizes) for x in (a, near, across))
+        assert (own == other).any(axis=1).mean() >= 0.995
+        shares.append((own == far).any(axis=1).mean())
+    assert shares[1] < shares[0] / 10
+
+
 def test_quality_learns_from_labels(spark):
     good, bad = [(i, prose(i, 80)) for i in range(150)], [(500 + i, prose(i, 80).upper().replace(" ", "!! ")) for i in range(150)]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in good + bad] + [(900, None, None, None, None)]
