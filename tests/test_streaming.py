@@ -163,3 +163,22 @@ def test_study_mart_equals_a_whole_run_after_every_batch(spark, tmp_path, monkey
         got = M.current_compare_mart(spark, str(tmp_path / "mart"))
         assert got.columns == whole.columns
         assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect())) and (i < 2) == whole.isEmpty()
+
+
+def test_study_mart_computes_only_customers_whose_study_rows_can_change(spark, tmp_path):
+    """Messages outside the window, and versions older than the stored one, move nobody."""
+    at = lambda days: {"loaded_at": golden.LOADED + dt.timedelta(days=days)}
+    delivered = next(r for r in golden.send_rows() if r["customer_id"] is not None and r["send_status"] == "SENT" and CFG.campaign_start_date <= r["send_date"] <= CFG.campaign_end_date)
+    outside = [delivered | at(20) | {"message_id": f"o{i}", "customer_id": i, "send_date": CFG.campaign_start_date - dt.timedelta(days=9)} for i in range(1, 6)]
+    steps = [[delivered | at(5) | {"send_status": "FAILED"}], outside, [delivered | at(1)], [delivered | at(30)]]
+    golden.features(spark, golden.feature_rows()).coalesce(1).write.parquet(str(tmp_path / "snapshots"))
+    arms, computed = [], []
+    for i, rows in enumerate(steps):
+        golden.sends(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "sends"))
+        features, sends = M.snapshot_stream(spark, str(tmp_path / "snapshots")), S.send_log_stream(spark, str(tmp_path / "sends"))
+        M.start_study_mart(features, sends, CFG, str(tmp_path / "mart"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+        arms.append({r.customer_id: r.sms_received_yn for r in M.current_compare_mart(spark, str(tmp_path / "mart")).collect()})
+        computed.append({r.customer_id for r in batches.read_batches(spark, str(tmp_path / "mart/compare")).filter(f"batch_id = {i}").collect()} - {None})
+    who = delivered["customer_id"]
+    assert computed[1:] == [set(), set(), {who}]
+    assert arms[0] == arms[1] == arms[2] and arms[0][who] == 0 and arms[3] == arms[0] | {who: 1}
