@@ -54,9 +54,17 @@ def contact_cap_alerts(spark: SparkSession, messages_path: str, cap: int = 3) ->
     """
     stored = read_batches(spark, messages_path)
     rows = spark.createDataFrame([], MESSAGE_SCHEMA) if stored is None else stored.select(*MESSAGE)
-    # A message counts from each of its days on until its next one, or for seven days.
+    # Both the distinct rows and each message's next day need its rows together: one shuffle serves both.
+    together = rows.repartition("customer_id", "message_id").distinct()
     next_day = F.lead("send_date").over(Window.partitionBy("customer_id", "message_id").orderBy("send_date"))
-    spans = rows.distinct().select("customer_id", "send_date", F.least(F.coalesce(F.datediff(next_day, "send_date"), F.lit(DAYS)), F.lit(DAYS)).alias("_days"))
-    counted = spans.select("customer_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("_days") - 1), lambda i: F.date_add("send_date", i))).alias("_after", "send_date"))
-    per_day = counted.groupBy("customer_id", "send_date").agg(F.count(F.lit(1)).alias("messages"), F.min("_after").alias("_first"))
-    return per_day.filter((F.col("_first") == 0) & (F.col("messages") > cap)).select("customer_id", "send_date", "messages")
+    logged = together.select("customer_id", "send_date", next_day.alias("_next"))
+    # A message logged again within the window would count twice from that day until its first day has left.
+    once = F.struct("send_date", F.lit(1).alias("_logged"), F.lit(0).alias("_twice"))
+    begins = F.struct(F.col("_next").alias("send_date"), F.lit(0).alias("_logged"), F.lit(1).alias("_twice"))
+    ends = F.struct(F.date_add("send_date", DAYS).alias("send_date"), F.lit(0).alias("_logged"), F.lit(-1).alias("_twice"))
+    again = F.datediff("_next", "send_date") < DAYS
+    counts = logged.select("customer_id", F.inline(F.when(again, F.array(once, begins, ends)).otherwise(F.array(once))))
+    per_day = counts.groupBy("customer_id", "send_date").agg(F.sum("_logged").alias("_logged"), F.sum("_twice").alias("_twice"))
+    days = Window.partitionBy("customer_id").orderBy(F.unix_date("send_date"))
+    messages = F.sum("_logged").over(days.rangeBetween(1 - DAYS, 0)) - F.sum("_twice").over(days.rangeBetween(Window.unboundedPreceding, 0))
+    return per_day.withColumn("messages", messages).filter((F.col("_logged") > 0) & (F.col("messages") > cap)).select("customer_id", "send_date", "messages")
